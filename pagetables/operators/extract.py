@@ -42,6 +42,30 @@ SECTION_ENTRY = T.StructType(
 )
 
 
+def inline_rows(df: DataFrame, keys: list, array_col: str, present: str) -> DataFrame:
+    """One row per struct of ``array_col``, with ``keys``.
+
+    Uses the outer form and drops the empty placeholder rows by ``present``
+    (a field that is never null): the plain form makes the optimizer add a
+    ``size(array) > 0`` filter that evaluates the whole array expression a
+    second time.
+    """
+    return df.select(*keys, F.inline_outer(array_col)).where(F.col(present).isNotNull())
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before parsing.
+
+    A large table is already split into many more partitions than cores, so
+    this adds nothing there; a table stored in a few small files would
+    otherwise be parsed by a few tasks while the other cores wait.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _sel(selector) -> tuple:
     return (selector.tag, selector.cls, selector.regex)
 
@@ -78,7 +102,7 @@ def parse_listing_pages(
         return scan(batches, keep, total_sel, card_sel, fields, links)
 
     cols = keep + ["html"] + (["url"] if links and "url" not in keep else [])
-    return pages.select(*cols).mapInArrow(run, T.StructType(out))
+    return spread_pages(pages.select(*cols)).mapInArrow(run, T.StructType(out))
 
 
 def parse_detail_pages(
@@ -101,7 +125,7 @@ def parse_detail_pages(
         return scan(batches, keep, sections, links)
 
     cols = keep + ["html"] + (["url"] if links and "url" not in keep else [])
-    return pages.select(*cols).mapInArrow(run, T.StructType(out))
+    return spread_pages(pages.select(*cols)).mapInArrow(run, T.StructType(out))
 
 
 def parse_links(pages: DataFrame, keep) -> DataFrame:
@@ -114,7 +138,7 @@ def parse_links(pages: DataFrame, keep) -> DataFrame:
         return scan(batches, keep)
 
     cols = keep + ["html"] + (["url"] if "url" not in keep else [])
-    return pages.select(*cols).mapInArrow(run, T.StructType(out))
+    return spread_pages(pages.select(*cols)).mapInArrow(run, T.StructType(out))
 
 
 # listing pages --------------------------------------------------------------
@@ -187,7 +211,7 @@ def detail_page_sections(detail_pages: DataFrame, spec: SiteSpec = ATHLETE_DIREC
 
 def extract_sections(page_sections: DataFrame) -> DataFrame:
     """One row per fetch, section and container with raw label and value texts."""
-    return page_sections.select("fetch_id", F.inline("sections"))
+    return inline_rows(page_sections, ["fetch_id"], "sections", "section")
 
 
 def _voided(entries: Column, section: Column) -> Column:
@@ -258,7 +282,7 @@ def page_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) ->
 
 def extract_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """One row per kept pair: fetch_id, section, container_pos, pair_pos, label, value."""
-    return page_pairs(page_sections, spec).select("fetch_id", F.inline("pairs"))
+    return inline_rows(page_pairs(page_sections, spec), ["fetch_id"], "pairs", "label")
 
 
 def _last_per_label(pairs: Column) -> Column:
@@ -286,8 +310,8 @@ def page_attributes(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY
 
 def merge_attributes(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """One row per fetch and label: fetch_id, run_id, slug, label, value."""
-    return page_attributes(page_sections, spec).select(
-        "fetch_id", "run_id", "slug", F.inline("attributes")
+    return inline_rows(
+        page_attributes(page_sections, spec), ["fetch_id", "run_id", "slug"], "attributes", "label"
     )
 
 
@@ -310,7 +334,9 @@ def section_containers(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECT
             F.exists(mine, lambda e: F.size(e["labels"]) == 0).alias("voided"),
         )
 
-    return page_sections.select("fetch_id", F.inline(F.transform(numbers, summary)))
+    return page_sections.select("fetch_id", F.transform(numbers, summary).alias("_s")).select(
+        "fetch_id", F.inline("_s")
+    )
 
 
 def dropped_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
@@ -357,9 +383,10 @@ def dropped_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
         return F.concat(label_rows, value_rows)
 
     everything = F.flatten(F.transform(entries, rows_of))
-    return page_sections.select(
-        "fetch_id", F.inline(F.filter(everything, lambda r: r["reason"].isNotNull()))
+    flagged = page_sections.select(
+        "fetch_id", F.filter(everything, lambda r: r["reason"].isNotNull()).alias("_rows")
     )
+    return inline_rows(flagged, ["fetch_id"], "_rows", "reason")
 
 
 def _is_bad_percent(entry: Column, i: Column, percent_sections: list[int]) -> Column:
@@ -394,9 +421,10 @@ def percent_audit(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
             ).alias("rule_value"),
         ),
     )
-    rows = page_sections.select(
-        "fetch_id", F.inline(F.filter(with_voiding, lambda p: F.contains(p["raw"], F.lit("%"))))
+    audited = page_sections.select(
+        "fetch_id", F.filter(with_voiding, lambda p: F.contains(p["raw"], F.lit("%"))).alias("_rows")
     )
+    rows = inline_rows(audited, ["fetch_id"], "_rows", "raw")
     true_value = percent_true_value(F.col("raw"))
     return rows.select(
         "fetch_id",

@@ -47,7 +47,7 @@ def build_roster(spark: SparkSession, tables_dir: str, out: str | None = None) -
     runs it holds, so a rerun after a stop gives the same rows and never
     appends.
     """
-    out = out or output_path(spark, "roster")
+    out = out or output_path(spark, tables_dir, "roster")
     rows = roster(CrawlTables(spark, tables_dir))
     sink_parquet(rows, out, partition_by=["run_id"])
     stored = spark.read.parquet(out)
@@ -115,7 +115,7 @@ def quarantine_cards(spark: SparkSession, tables_dir: str, out: str | None = Non
 
     The quarantined cards are written to a side table, partitioned by run.
     """
-    out = out or output_path(spark, "quarantine_cards")
+    out = out or output_path(spark, tables_dir, "quarantine_cards")
     rows = E.quarantine_cards(cards(CrawlTables(spark, tables_dir)))
     sink_parquet(rows, out, partition_by=["run_id"])
     return spark.read.parquet(out).select(

@@ -10,6 +10,7 @@ folder, which is how tests run.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,8 +46,14 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of stored output ``name`` built from the crawl at ``tables_dir``.
+
+    Outputs of different crawls live apart, so rebuilding one never mixes
+    in runs of another that happen to share run ids.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{output_root(spark)}/crawl-{key}/{name}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -104,3 +111,56 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+class VersionedTable:
+    """A stored table that is replaced by writing a new version beside the old.
+
+    Merge jobs read the current version and write the merged result as the
+    next one (``version=N`` folders), so no plan overwrites the files it
+    reads and a stopped merge leaves the current version intact: a version
+    counts only once its ``_SUCCESS`` marker exists.  Old versions are kept;
+    a retention job may remove them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root, root.getFileSystem(conf), jvm
+
+    def current_version(self, complete_only: bool = True) -> int | None:
+        root, fs, jvm = self._fs()
+        if not fs.exists(root):
+            return None
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("version="):
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if complete_only and not fs.exists(marker):
+                continue
+            try:
+                n = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            best = n if best is None or n > best else best
+        return best
+
+    def read(self, schema=None) -> DataFrame | None:
+        version = self.current_version()
+        if version is None:
+            return None
+        return scan_parquet(self.spark, f"{self.path}/version={version}", schema)
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        # Skip past any version folder a stopped write left behind.
+        version = self.current_version(complete_only=False)
+        target = f"{self.path}/version={0 if version is None else version + 1}"
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
