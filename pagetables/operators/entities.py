@@ -62,9 +62,11 @@ def dedup_keep_last(cards: DataFrame, keys=("run_id", "slug")) -> DataFrame:
 
 
 def roster_from_cards(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
-    """The roster with positions: ROSTER_COLUMNS + page_no, card_pos, fetch_id."""
+    """The roster with positions: ROSTER_COLUMNS + page_no, card_pos, listing_fetch_id."""
     keyed = override_keys(cards, key_overrides).drop("base_slug")
-    return dedup_keep_last(keyed).select(*ROSTER_COLUMNS, "page_no", "card_pos", "fetch_id")
+    return dedup_keep_last(keyed).select(
+        *ROSTER_COLUMNS, "page_no", "card_pos", F.col("fetch_id").alias("listing_fetch_id")
+    )
 
 
 def dense_positions(

@@ -60,6 +60,8 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     this adds nothing there; a table stored in a few small files would
     otherwise be parsed by a few tasks while the other cores wait.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)

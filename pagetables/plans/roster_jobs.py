@@ -29,7 +29,7 @@ def keyed_cards(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame
 
 
 def roster(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """The roster of every run, with page_no, card_pos and fetch_id of the kept card."""
+    """The roster of every run, with page_no, card_pos and listing_fetch_id of the kept card."""
     return E.roster_from_cards(cards(t, spec), t.key_overrides)
 
 
