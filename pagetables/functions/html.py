@@ -12,8 +12,9 @@ scraper sees:
 * whatever is still open at the end of input is closed there;
 * a text node made only of ASCII whitespace collapses to one newline (if it
   holds one) or one space, except inside ``pre`` and ``textarea``;
-* text inside ``script``, ``style`` and ``template`` is not element text, and
-  comments or declarations end a text node without adding to it.
+* text inside ``script``, ``style``, ``template``, ``rt`` and ``rp`` is not
+  element text, and comments or declarations end a text node without adding
+  to it.
 
 The functions here are plain Python over one page.  They run inside Arrow
 batch tasks (``mapInArrow``); Spark distributes the pages.
@@ -30,7 +31,7 @@ VOID_ELEMENTS = frozenset(
     "track wbr basefont bgsound command frame image isindex nextid spacer".split()
 )
 # Elements whose text is not part of the text of the elements around them.
-HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
+HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template", "rt", "rp"))
 # Elements inside which whitespace-only text is kept as it is.
 PRESERVE_WHITESPACE_ELEMENTS = frozenset(("pre", "textarea"))
 # The characters that count as whitespace when collapsing blank text nodes.
