@@ -120,7 +120,7 @@ def assign_column_names(labels_with_base: list[tuple[str, str]], reserved, renam
     """
     taken = set(reserved)
     out = {}
-    for label, base in sorted(labels_with_base, key=lambda lb: _code_points(lb[0])):
+    for label, base in sorted(labels_with_base):
         base = renames.get(base, base)
         name, k = base, 1
         while name in taken:
@@ -131,25 +131,21 @@ def assign_column_names(labels_with_base: list[tuple[str, str]], reserved, renam
     return out
 
 
-def _code_points(s: str):
-    return [ord(ch) for ch in s]
-
-
 def normalize_columns(merged: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """label, column, n_pages: a unique normalised column name for every label."""
     per_label = merged.groupBy("label").agg(F.count_distinct("fetch_id").alias("n_pages"))
-    names = per_label.select("label", normalized_base("label").alias("base"))
+    names = per_label.select("label", normalized_base("label").alias("base"), "n_pages")
+    # One row per distinct label: the table's column list, checked in size.
     rows = names.limit(MAX_LABELS + 1).collect()
     if len(rows) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct labels; refusing to widen")
     mapping = assign_column_names(
         [(r["label"], r["base"]) for r in rows], spec.roster_columns, dict(spec.column_renames)
     )
-    spark = merged.sparkSession
-    table = spark.createDataFrame(
-        list(mapping.items()), "label string, column string"
+    return merged.sparkSession.createDataFrame(
+        [(r["label"], mapping[r["label"]], r["n_pages"]) for r in rows],
+        "label string, column string, n_pages long",
     )
-    return per_label.join(F.broadcast(table), "label").select("label", "column", "n_pages")
 
 
 def pivot_attributes(attributes: DataFrame, columns: list[tuple[str, str]], keys) -> DataFrame:

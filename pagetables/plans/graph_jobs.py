@@ -10,6 +10,9 @@ from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
 from pagetables.sources.storage import checkpoint_dir
 from pagetables.sources.tables import CrawlTables
 
+# Levels between checkpoints of the visited set.
+VISITED_CHECKPOINT_LEVELS = 10
+
 
 def link_edges(t: CrawlTables) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): stored urls with their kind, and links between them.
@@ -36,13 +39,16 @@ def link_edges(t: CrawlTables) -> tuple[DataFrame, DataFrame]:
 def reachable(nodes: DataFrame, edges: DataFrame, start: str, max_depth: int | None = None) -> DataFrame:
     """url, depth: breadth-first distances from ``start`` over ``edges``.
 
-    One join per level; each level is checkpointed in the session's shared
-    checkpoint folder, so the lineage stays one level long and a lost
-    executor recomputes at most one level.
+    One join per level, expanding only the newest level.  Each level is
+    checkpointed eagerly in the session's shared checkpoint folder (one job
+    per level), and the visited set is re-checkpointed every
+    ``VISITED_CHECKPOINT_LEVELS`` levels, so lineage stays short and a lost
+    executor recomputes at most a few levels.  Edges are hash-partitioned by
+    source once, so each level's join shuffles only the small frontier.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    edges = edges.select("src", F.col("url").alias("dst")).checkpoint()
+    edges = edges.select("src", F.col("url").alias("dst")).repartition("src").checkpoint()
     visited = nodes.where(F.col("url") == start).select("url", F.lit(0).alias("depth")).checkpoint()
     frontier = visited
     depth = 0
@@ -52,15 +58,17 @@ def reachable(nodes: DataFrame, edges: DataFrame, start: str, max_depth: int | N
             .join(edges, "src")
             .select(F.col("dst").alias("url"))
             .distinct()
-            .join(visited, "url", "left_anti")
+            .join(visited.select("url"), "url", "left_anti")
             .select("url", F.lit(depth + 1).alias("depth"))
             .checkpoint()
         )
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
         depth += 1
+        visited = visited.unionByName(nxt)
+        if depth % VISITED_CHECKPOINT_LEVELS == 0:
+            visited = visited.checkpoint()
+        frontier = nxt
     return visited
 
 

@@ -129,28 +129,31 @@ def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_roster_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A live athlete table: per slug, the card newest by (fetched_at, page_no, card_pos)."""
+    """A live athlete table: per slug, the card newest by (fetched_at, page_no, card_pos).
+
+    Pages are parsed inside each micro-batch, where the batch is a plain
+    DataFrame that can be spread over all cores before the parse.
+    """
     table = VersionedTable(spark, _paths(spark, tables_dir, "roster_live")[0])
     checkpoint = _paths(spark, tables_dir, "roster_live")[1]
     rules = read_table(spark, tables_dir, "key_overrides")
-    pages = read_stream(spark, tables_dir, "listing_pages").where(F.col("status") == 200)
-    parsed = X.parse_listing_pages(
-        pages.select("fetch_id", "run_id", "page_no", "fetched_at", "html"),
-        ATHLETE_DIRECTORY,
-        keep=["fetch_id", "run_id", "page_no", "fetched_at"],
+    pages = (
+        read_stream(spark, tables_dir, "listing_pages")
+        .where(F.col("status") == 200)
+        .select("fetch_id", "run_id", "page_no", "fetched_at", "html")
     )
-    cards = _stream_cards(parsed)
-    keyed = E.override_keys(cards, rules).drop("base_slug")
     order = ["fetched_at", "page_no", "card_pos"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = keep_latest(batch, ["slug"], order)
+        parsed = X.parse_listing_pages(batch, ATHLETE_DIRECTORY, keep=["fetch_id", "run_id", "page_no", "fetched_at"])
+        keyed = E.override_keys(_stream_cards(parsed), rules).drop("base_slug")
+        newest = keep_latest(keyed, ["slug"], order)
         stored = table.read()
         if stored is not None:
             newest = keep_latest(stored.unionByName(newest), ["slug"], order)
         table.commit(newest)
 
-    _run(keyed.writeStream.foreachBatch(merge), checkpoint)
+    _run(pages.writeStream.foreachBatch(merge), checkpoint)
     return table.read().select(
         "slug", *E.CARD_FIELDS, "run_id", "fetch_id", "fetched_at"
     )
@@ -171,19 +174,27 @@ def _stream_cards(parsed: DataFrame) -> DataFrame:
 
 
 def stream_attribute_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each athlete page's current attributes, newest good fetch winning."""
+    """Each athlete page's current attributes, newest good fetch winning.
+
+    Pages are parsed inside each micro-batch (spread over all cores there),
+    reduced to attribute sets and merged by slug into the stored table.
+    """
     table = VersionedTable(spark, _paths(spark, tables_dir, "attributes_live")[0])
     checkpoint = _paths(spark, tables_dir, "attributes_live")[1]
-    pages = read_stream(spark, tables_dir, "detail_pages").where(F.col("status") == 200)
-    parsed = X.parse_detail_pages(
-        pages.select("fetch_id", "run_id", "url", "fetched_at", "html"),
-        ATHLETE_DIRECTORY,
-        keep=["fetch_id", "run_id", "url", "fetched_at"],
-    ).withColumn("slug", slug_of_detail_url(F.col("url"), ATHLETE_DIRECTORY.detail_path))
-    attrs = X.page_attributes(parsed, ATHLETE_DIRECTORY).select("slug", "fetch_id", "fetched_at", "attributes")
+    pages = (
+        read_stream(spark, tables_dir, "detail_pages")
+        .where(F.col("status") == 200)
+        .select("fetch_id", "run_id", "url", "fetched_at", "html")
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(merge_newest_attributes(table.read(), batch))
-
-    _run(attrs.writeStream.foreachBatch(merge), checkpoint)
+        parsed = X.parse_detail_pages(
+            batch, ATHLETE_DIRECTORY, keep=["fetch_id", "run_id", "url", "fetched_at"]
+        ).withColumn("slug", slug_of_detail_url(F.col("url"), ATHLETE_DIRECTORY.detail_path))
+        attrs = X.page_attributes(parsed, ATHLETE_DIRECTORY).select(
+            "slug", "fetch_id", "fetched_at", "attributes"
+        )
+        table.commit(merge_newest_attributes(table.read(), attrs))
+
+    _run(pages.writeStream.foreachBatch(merge), checkpoint)
     return current_attribute_rows(table.read())
