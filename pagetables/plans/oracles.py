@@ -1,4 +1,4 @@
-"""Reference SQL for the reports that plain SQL can state directly.
+"""Independent SQL for the reports that plain SQL can state directly.
 
 Each constant is DuckDB SQL over the crawl tables registered as views under
 their own names.  Tests compare the Spark jobs with these; they share no code
