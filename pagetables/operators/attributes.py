@@ -16,6 +16,7 @@ from pagetables.operators.common import distinct_fetches, unix_day
 from pagetables.operators.entities import dense_positions
 from pagetables.operators.extract import inline_rows
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
+from pagetables.sources.storage import checkpointed
 
 # Widening refuses label sets larger than this; pass labels explicitly or
 # fix the site spec instead of creating a table this wide.
@@ -236,7 +237,7 @@ def unchanged_page_skips(detail_pages: DataFrame) -> DataFrame:
             F.length("html").alias("size"),
         )
     )
-    paired = with_previous(number_fetches(ok), "url", ["digest", "size"])
+    paired = with_previous(number_fetches(checkpointed(ok)), "url", ["digest", "size"])
     same = (F.col("digest") == F.col("prev_digest")) & (F.col("size") == F.col("prev_size"))
     return paired.groupBy("url").agg(
         F.count(F.lit(1)).alias("n_ok"), F.count_if(F.coalesce(same, F.lit(False))).alias("n_unchanged")

@@ -17,23 +17,18 @@ from pagetables.operators.common import keep_latest
 from pagetables.operators.runs import latest_successful_run
 from pagetables.plans.roster_jobs import roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import VersionedTable, checkpoint_dir, output_path, sink_parquet
+from pagetables.sources.storage import VersionedTable, checkpointed, output_path, sink_parquet
 from pagetables.sources.tables import CrawlTables
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the session's shared checkpoint folder.
-
-    Used where a plan needs its own data twice (once for the label list that
-    fixes the output columns, once for the output), so pages are not parsed
-    again and a lost executor does not force a re-parse.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Checkpoint ``df``: a plan needs it twice (the label list, then the rows)."""
+    return checkpointed(df)
 
 
 def page_sections(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    return X.detail_page_sections(t.detail_pages, spec)
+    """Every good detail fetch's parsed sections, parsed once per job and checkpointed."""
+    return t.derived(("sections", spec), lambda: checkpointed(X.detail_page_sections(t.detail_pages, spec)))
 
 
 def page_attributes(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:

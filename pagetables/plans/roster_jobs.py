@@ -15,12 +15,17 @@ from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.runs import latest_successful_run
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import output_path, sink_parquet
+from pagetables.sources.storage import checkpointed, output_path, sink_parquet
 from pagetables.sources.tables import CrawlTables
 
 
+def run_pages(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+    """Each run's parsed listing pages, parsed once per job and checkpointed."""
+    return t.derived(("run_pages", spec), lambda: checkpointed(X.listing_run_pages(t.listing_pages, spec)))
+
+
 def cards(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    return X.extract_cards(t.listing_pages, spec)
+    return X.cards_of_pages(run_pages(t, spec), spec)
 
 
 def keyed_cards(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:

@@ -103,6 +103,17 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly in the session's shared checkpoint folder.
+
+    Used where a job needs the same intermediate more than once (parsed pages,
+    a label list and the rows it describes), so the work is done once and a
+    lost executor does not force it again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 

@@ -81,6 +81,13 @@ class CrawlTables:
         self.spark = spark
         self.tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict = {}
+
+    def derived(self, key, build):
+        """An intermediate built once per job from these tables (e.g. parsed pages)."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
