@@ -39,37 +39,49 @@ def link_edges(t: CrawlTables) -> tuple[DataFrame, DataFrame]:
 def reachable(nodes: DataFrame, edges: DataFrame, start: str, max_depth: int | None = None) -> DataFrame:
     """url, depth: breadth-first distances from ``start`` over ``edges``.
 
-    One join per level, expanding only the newest level.  Each level is
-    checkpointed eagerly in the session's shared checkpoint folder (one job
-    per level), and the visited set is re-checkpointed every
-    ``VISITED_CHECKPOINT_LEVELS`` levels, so lineage stays short and a lost
-    executor recomputes at most a few levels.  Edges are hash-partitioned by
-    source once, so each level's join shuffles only the small frontier.
+    One join per level, expanding only the newest level; each level is one
+    eager checkpoint in the session's shared checkpoint folder.  Edges and the
+    visited set are hash-partitioned by url with the same partition count, so
+    a level joins its frontier with the edges and anti-joins the visited set
+    without moving either: only the newly found urls (and the levels found
+    since the visited set was last rebuilt) are shuffled.  The visited set is
+    rebuilt every ``VISITED_CHECKPOINT_LEVELS`` levels, which also keeps the
+    lineage short.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    edges = edges.select("src", F.col("url").alias("dst")).repartition("src").checkpoint()
-    visited = nodes.where(F.col("url") == start).select("url", F.lit(0).alias("depth")).checkpoint()
-    frontier = visited
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("src", F.col("url").alias("dst")).repartition(parts, "src").checkpoint()
+    base = (
+        nodes.where(F.col("url") == start)
+        .select("url", F.lit(0).alias("depth"))
+        .repartition(parts, "url")
+        .checkpoint()
+    )
+    recent = None
+    frontier = base
     depth = 0
     while max_depth is None or depth < max_depth:
-        nxt = (
+        found = (
             frontier.select(F.col("url").alias("src"))
             .join(edges, "src")
             .select(F.col("dst").alias("url"))
+            .repartition(parts, "url")
             .distinct()
-            .join(visited.select("url"), "url", "left_anti")
-            .select("url", F.lit(depth + 1).alias("depth"))
-            .checkpoint()
+            .join(base.select("url"), "url", "left_anti")
         )
+        if recent is not None:
+            found = found.join(recent.select("url"), "url", "left_anti")
+        nxt = found.select("url", F.lit(depth + 1).alias("depth")).checkpoint()
         if nxt.isEmpty():
             break
         depth += 1
-        visited = visited.unionByName(nxt)
+        recent = nxt if recent is None else recent.unionByName(nxt)
         if depth % VISITED_CHECKPOINT_LEVELS == 0:
-            visited = visited.checkpoint()
+            base = base.unionByName(recent).repartition(parts, "url").checkpoint()
+            recent = None
         frontier = nxt
-    return visited
+    return base if recent is None else base.unionByName(recent)
 
 
 def crawl_reachable(spark: SparkSession, tables_dir: str, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
