@@ -1,0 +1 @@
+"""Scalar column expressions and per-page HTML parsing."""

@@ -1,0 +1 @@
+"""DataFrame operators: extraction, keys, attributes, curation, monitoring."""

@@ -1,0 +1 @@
+"""Crawl tables, output storage, sinks and fetching."""
