@@ -189,13 +189,13 @@ def page_shift_duplicates(keyed_cards: DataFrame) -> DataFrame:
     return grouped.where(F.size("pages") >= 2)
 
 
-def override_hits(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
+def override_hits(cards: DataFrame, key_overrides: DataFrame, max_rules: int = 100_000) -> DataFrame:
     """Per run with cards and per rule: how many cards the rule rewrote.
 
-    Rules with no hit appear with 0, so dead rules surface.  The output is by
-    definition one row per run and rule; both sides are small (runs with
-    cards, and the rule table) and the rule table is size-checked before it
-    is broadcast.
+    Rules with no hit appear with 0, so dead rules surface.  The rule table is
+    hand-kept configuration: it is read (size-checked) as a literal list, and
+    every run with cards gets one row per rule by exploding that list, so no
+    join pairs the two tables.
     """
     rules = key_overrides.select(
         "rule_id",
@@ -203,6 +203,9 @@ def override_hits(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
         F.col("nick_name").alias("rule_nick_name"),
         F.lower(F.concat_ws("-", "slug", "nick_name")).alias("new_slug"),
     )
+    listed = rules.select("rule_id", "new_slug").limit(max_rules + 1).collect()
+    if len(listed) > max_rules:
+        raise ValueError(f"more than {max_rules} override rules")
     with_base = cards.select("run_id", slugify("name").alias("base_slug"), "nick_name")
     hits = (
         with_base.join(
@@ -212,8 +215,11 @@ def override_hits(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
         .groupBy("run_id", "rule_id")
         .agg(F.count(F.lit(1)).alias("n_hits"))
     )
-    runs = cards.select("run_id").distinct()
-    grid = runs.crossJoin(bounded_broadcast(rules.select("rule_id", "new_slug")))
+    rule_list = F.array(
+        *[F.struct(F.lit(r["rule_id"]).cast("long").alias("rule_id"), F.lit(r["new_slug"]).alias("new_slug"))
+          for r in listed]
+    ).cast("array<struct<rule_id:bigint,new_slug:string>>")
+    grid = cards.select("run_id").distinct().select("run_id", F.inline(rule_list))
     return grid.join(hits, ["run_id", "rule_id"], "left").select(
         "run_id", "rule_id", F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_cards"), "new_slug"
     )
