@@ -181,3 +181,34 @@ def stale_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_seen.join(in_latest, "slug", "left_anti").select(
         "slug", F.col("run_id").alias("last_seen_run"), "name"
     )
+
+
+def weight_class_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes whose weight class changed between consecutive successful runs.
+
+    Each successful run after the first is compared with the previous
+    successful run (by start); an athlete in both rosters whose cleaned weight
+    class differs gives one row with the old and the new class.
+    """
+    t = CrawlTables(spark, tables_dir)
+    order = F.broadcast(
+        run_order(t.crawl_runs, only_success=True)
+        .where(F.col("prev_run_id").isNotNull())
+        .select("run_id", "prev_run_id")
+    )
+    r = roster(t).select("run_id", "slug", "weight_class")
+    current = r.join(order, "run_id")
+    previous = r.select(
+        F.col("run_id").alias("prev_run_id"), "slug", F.col("weight_class").alias("old_weight_class")
+    )
+    return (
+        current.join(previous, ["prev_run_id", "slug"])
+        .where(F.col("weight_class") != F.col("old_weight_class"))
+        .select(
+            "run_id",
+            "prev_run_id",
+            "slug",
+            "old_weight_class",
+            F.col("weight_class").alias("new_weight_class"),
+        )
+    )

@@ -110,3 +110,20 @@ def test_record_changes(spark, odd):
     got = {(r.run_id, r.prev_run_id, r.slug, r.delta_wins, r.delta_losses, r.delta_draws)
            for r in H.record_changes(spark, folder).collect()}
     assert got == expected
+
+
+def test_weight_class_moves(spark, odd):
+    folder, runs, rows = odd
+    ok = sorted((v[0], k) for k, v in runs.items() if v[1] == "success")
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r["run_id"], {})[r["slug"]] = r["weight_class"]
+    expected = set()
+    for (_, prev), (_, cur) in zip(ok, ok[1:]):
+        for slug, wc in by_run.get(cur, {}).items():
+            old = by_run.get(prev, {}).get(slug)
+            if old is not None and old != wc:
+                expected.add((cur, prev, slug, old, wc))
+    got = {(r.run_id, r.prev_run_id, r.slug, r.old_weight_class, r.new_weight_class)
+           for r in H.weight_class_moves(spark, folder).collect()}
+    assert got == expected
