@@ -17,7 +17,7 @@ from pagetables.operators.common import keep_latest
 from pagetables.operators.runs import latest_successful_run
 from pagetables.plans.roster_jobs import roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import VersionedTable, checkpointed, output_path, sink_parquet
+from pagetables.sources.storage import VersionedTable, checkpointed, output_path
 from pagetables.sources.tables import CrawlTables
 
 
@@ -131,11 +131,10 @@ def wide_attributes(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataF
 def build_attributes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Roster and detail pages -> the wide attributes table, one row per run and slug.
 
-    Stored partitioned by run; each rebuild replaces exactly its runs.
+    Stored partitioned by run; each rebuild is a new committed version.
     """
     out = out or output_path(spark, tables_dir, "attributes")
-    sink_parquet(wide_attributes(CrawlTables(spark, tables_dir)), out, partition_by=["run_id"])
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).commit(wide_attributes(CrawlTables(spark, tables_dir)), partition_by=["run_id"])
 
 
 def attribute_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pagetables.operators.common import distinct_fetches
 from pagetables.operators.runs import SUCCESS
 from pagetables.plans.roster_jobs import paginate_urls_of, roster
 from pagetables.site import ATHLETE_DIRECTORY
-from pagetables.sources.storage import output_path
+from pagetables.sources.storage import VersionedTable, output_path
 from pagetables.sources.tables import CrawlTables
 
 
@@ -232,12 +232,8 @@ def validate_detail_pages(spark: SparkSession, tables_dir: str, out: str | None
 def _quarantine(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
     """Store the validation result; the invalid rows form the quarantine table.
 
-    The stored table is partitioned by ``valid``: extraction reads only
-    ``valid=true`` and the quarantine is the ``valid=false`` partition.
+    Each run stores a new committed version partitioned by ``valid``:
+    extraction reads only ``valid=true`` and the quarantine is ``valid=false``.
     """
-    result.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "valid"
-    ).parquet(out)
-    stored = spark.read.parquet(out)
-    cols = [c for c in result.columns]
-    return stored.select(*cols)
+    stored = VersionedTable(spark, out).commit(result, partition_by=["valid"])
+    return stored.select(*result.columns)

@@ -32,7 +32,7 @@ def _write_marker(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).create(p, True).close()
+    p.getFileSystem(conf).create(p, False).close()
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, transport=None, refresh_id: str = "latest") -> DataFrame:

@@ -15,7 +15,7 @@ from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.runs import latest_successful_run
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import checkpointed, output_path, sink_parquet
+from pagetables.sources.storage import VersionedTable, checkpointed, output_path
 from pagetables.sources.tables import CrawlTables
 
 
@@ -48,14 +48,13 @@ def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_roster(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Listing pages -> roster: one row per run and slug after overrides and keep-last dedup.
 
-    The stored roster is partitioned by run; each rebuild replaces exactly the
-    runs it holds, so a rerun after a stop gives the same rows and never
-    appends.
+    Each rebuild is stored as a new committed version of the roster table
+    (partitioned by run), which replaces the previous one whole: a rerun after
+    a stop gives the same rows and never appends.
     """
     out = out or output_path(spark, tables_dir, "roster")
     rows = roster(CrawlTables(spark, tables_dir))
-    sink_parquet(rows, out, partition_by=["run_id"])
-    stored = spark.read.parquet(out)
+    stored = VersionedTable(spark, out).commit(rows, partition_by=["run_id"])
     return stored.select(*E.ROSTER_COLUMNS)
 
 
@@ -122,8 +121,7 @@ def quarantine_cards(spark: SparkSession, tables_dir: str, out: str | None = Non
     """
     out = out or output_path(spark, tables_dir, "quarantine_cards")
     rows = E.quarantine_cards(cards(CrawlTables(spark, tables_dir)))
-    sink_parquet(rows, out, partition_by=["run_id"])
-    return spark.read.parquet(out).select(
+    return VersionedTable(spark, out).commit(rows, partition_by=["run_id"]).select(
         "run_id", "page_no", "card_pos", "name", "record", "problems"
     )
 

@@ -70,22 +70,21 @@ def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a stored Parquet table.
+    """Write ``df`` as Parquet into a new folder; an existing folder is an error.
 
-    With ``partition_by``, only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so rebuilding one run never touches the
-    others and a rerun gives the same files.
+    Stored tables are never overwritten in place: a rebuild goes into a new
+    version folder (see ``VersionedTable``), so nothing is ever deleted.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def sink_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a stored CSV table, with a header, quoting like common CSV readers."""
+    """Write ``df`` as CSV with a header into a new folder, quoting like common CSV readers."""
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", "")
@@ -93,16 +92,10 @@ def sink_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
         .option("ignoreTrailingWhiteSpace", False)
     )
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting the lineage there."""
-    sink_parquet(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` eagerly in the session's shared checkpoint folder.
 
@@ -127,13 +120,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 class VersionedTable:
     """A stored table that is replaced by writing a new version beside the old.
 
-    Merge jobs read the current version and write the merged result as the
-    next one (``version=N`` folders), so no plan overwrites the files it
-    reads and a stopped merge leaves the current version intact: a version
-    counts only once its ``_SUCCESS`` marker exists.  Old versions are kept;
-    a retention job may remove them.
+    Each rebuild or merge writes ``version=N`` (N one past any folder already
+    there, complete or not) and commits it with a ``_COMMITTED`` marker once
+    every file is written; readers take the newest committed version.  So no
+    plan overwrites the files it reads, a stopped write leaves the current
+    version intact, and nothing is ever deleted.  Old versions are kept; a
+    retention job may remove them.
     """
 
+    MARKER = "_COMMITTED"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -153,7 +149,7 @@ class VersionedTable:
             name = status.getPath().getName()
             if not name.startswith("version="):
                 continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)
             if complete_only and not fs.exists(marker):
                 continue
             try:
@@ -163,15 +159,26 @@ class VersionedTable:
             best = n if best is None or n > best else best
         return best
 
-    def read(self, schema=None) -> DataFrame | None:
+    def current_path(self) -> str | None:
         version = self.current_version()
-        if version is None:
-            return None
-        return scan_parquet(self.spark, f"{self.path}/version={version}", schema)
+        return None if version is None else f"{self.path}/version={version}"
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        # Skip past any version folder a stopped write left behind.
+    def begin(self) -> str:
+        """The folder of a new version; write into it, then ``complete`` it."""
         version = self.current_version(complete_only=False)
-        target = f"{self.path}/version={0 if version is None else version + 1}"
-        df.write.mode("errorifexists").parquet(target)
+        return f"{self.path}/version={0 if version is None else version + 1}"
+
+    def complete(self, version_path: str) -> None:
+        _, fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(version_path, self.MARKER), False).close()
+
+    def read(self, schema=None) -> DataFrame | None:
+        path = self.current_path()
+        return None if path is None else scan_parquet(self.spark, path, schema)
+
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return the stored rows."""
+        target = self.begin()
+        sink_parquet(df, target, partition_by)
+        self.complete(target)
         return self.spark.read.parquet(target)

@@ -65,8 +65,9 @@ def stream_dedup_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies of a fetch are identical, so they share ``stored_at``; deduplication
     state is kept only within the lateness bound on ``stored_at``.  Each
-    micro-batch is written to its own folder, replaced if the batch is
-    replayed, so the page table never holds a fetch twice.
+    micro-batch is a committed version of its own folder, and a replayed
+    batch that was already committed is skipped, so the page table never
+    holds a fetch twice and nothing is overwritten.
     """
     table, checkpoint = _paths(spark, tables_dir, "dedup_fetches")
     stream = (
@@ -76,11 +77,30 @@ def stream_dedup_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        target = VersionedTable(spark, f"{table}/batch={batch_id}")
+        if target.current_version() is None:
+            target.commit(batch)
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
-    cols = [f.name for f in SCHEMAS["detail_pages"].fields]
-    return spark.read.schema(SCHEMAS["detail_pages"]).parquet(f"{table}/batch=*").select(*cols)
+    return committed_batches(spark, table, SCHEMAS["detail_pages"])
+
+
+def committed_batches(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The committed version of every micro-batch folder under ``table``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            if status.getPath().getName().startswith("batch="):
+                current = VersionedTable(spark, status.getPath().toString()).current_path()
+                if current is not None:
+                    paths.append(current)
+    cols = [f.name for f in schema.fields]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*cols)
 
 
 # windows -------------------------------------------------------------------------

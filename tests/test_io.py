@@ -3,12 +3,31 @@
 from pagetables.sources.storage import VersionedTable, sink_csv, sink_parquet
 
 
-def test_parquet_partitions_are_replaced_not_appended(spark, tmp_path):
-    path = str(tmp_path / "t")
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "run_id long, v string")
-    sink_parquet(df, path, partition_by=["run_id"])
-    sink_parquet(spark.createDataFrame([(2, "c")], "run_id long, v string"), path, partition_by=["run_id"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("run_id", "v").collect()) == [(1, "a"), (2, "c")]
+def test_rebuild_replaces_without_touching_earlier_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "run_id long, v string"), partition_by=["run_id"])
+    table.commit(spark.createDataFrame([(2, "c")], "run_id long, v string"), partition_by=["run_id"])
+    assert sorted(tuple(r) for r in table.read().select("run_id", "v").collect()) == [(2, "c")]
+    assert (tmp_path / "t" / "version=0" / "run_id=1").exists()  # nothing was deleted
+
+
+def test_sinks_refuse_to_write_into_an_existing_folder(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = str(tmp_path / "once")
+    sink_parquet(spark.createDataFrame([(1,)], "x long"), path)
+    with pytest.raises(AnalysisException):
+        sink_parquet(spark.createDataFrame([(2,)], "x long"), path)
+
+
+def test_a_stopped_write_is_skipped_by_readers(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "s"))
+    table.commit(spark.createDataFrame([(1,)], "x long"))
+    sink_parquet(spark.createDataFrame([(9,)], "x long"), table.begin())  # written but never committed
+    assert [r.x for r in table.read().collect()] == [1]
+    table.commit(spark.createDataFrame([(2,)], "x long"))
+    assert [r.x for r in table.read().collect()] == [2]
 
 
 def test_csv_round_trip_keeps_quotes_and_empty_strings(spark, tmp_path):
