@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.operators.common import distinct_fetches, unix_day
+from pagetables.operators.common import distinct_fetches
 from pagetables.operators.entities import dense_positions
 from pagetables.operators.extract import inline_rows
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
 from pagetables.sources.storage import checkpointed
 
+# Microseconds per numbering bucket of fetch time.
+HOUR_MICROS = 3_600_000_000
 # Widening refuses label sets larger than this; pass labels explicitly or
 # fix the site spec instead of creating a table this wide.
 MAX_LABELS = 10_000
@@ -173,11 +175,13 @@ def attribute_columns(attributes: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
 def number_fetches(pages: DataFrame, group: str = "url") -> DataFrame:
     """Add ``seq``: 0, 1, ... per ``group`` in (fetched_at, fetch_id) order.
 
-    Numbering runs in buckets of one UTC day, so a url fetched very often
-    (a watch crawl) is spread over many tasks.
+    Numbering runs in buckets of one hour of fetch time, so a url fetched
+    very often (a watch crawl) is spread over many tasks; the table of bucket
+    offsets has at most one row per url and hour.
     """
-    bucketed = pages.withColumn("_day", unix_day(F.col("fetched_at")))
-    return dense_positions(bucketed, group, ["fetched_at", "fetch_id"], "_day", name="seq").drop("_day")
+    hour = F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(HOUR_MICROS))
+    bucketed = pages.withColumn("_hour", hour)
+    return dense_positions(bucketed, group, ["fetched_at", "fetch_id"], "_hour", name="seq").drop("_hour")
 
 
 def with_previous(numbered: DataFrame, group: str, carry: list[str]) -> DataFrame:

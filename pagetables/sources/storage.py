@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +55,6 @@ def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{output_root(spark)}/crawl-{key}/{name}"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the store root for one run of a job."""
-    return f"{output_root(spark)}/_scratch/{name}-{uuid.uuid4().hex}"
-
-
 def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Load a stored Parquet table, with a declared schema when given."""
     reader = spark.read

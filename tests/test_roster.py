@@ -5,7 +5,7 @@ import pytest
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.plans import roster_jobs as R
-from tests.pages import card, listing_df, listing_html, listing_row, rules_df, runs_df, write_tables
+from tests.pages import card, listing_df, listing_html, listing_row, rules_df, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -141,4 +141,3 @@ def test_results_do_not_depend_on_partitioning(spark, crawl):
     again = rows(E.roster_from_cards(X.extract_cards(shuffled), rules_df(spark, [(1, "bo-kane", "Rock")])),
                  "run_id", "slug", "name")
     assert base == again
-    assert runs_df is not None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
+from pagetables.operators.monitoring import fetch_kinds
 from pagetables.plans import attribute_jobs
 from pagetables.sources.tables import CrawlTables
 from pagetables.streaming import streams
@@ -33,7 +34,7 @@ def test_attribute_stream_equals_batch_upsert(spark, odd):
 
 def test_window_stream_equals_batch_counts(spark, odd):
     t = CrawlTables(spark, odd)
-    rows = X_fetch_rows(t)
+    rows = fetch_rows(t)
     outcome = (F.when(F.col("status").isNull(), "transport_error").when(F.col("status") == 200, "ok")
                .otherwise("http_error"))
     batch = (rows.dropDuplicates(["fetch_id"]).withColumn("outcome", outcome)
@@ -43,9 +44,7 @@ def test_window_stream_equals_batch_counts(spark, odd):
     assert got == expected
 
 
-def X_fetch_rows(t):
-    from pagetables.operators.monitoring import fetch_kinds
-
+def fetch_rows(t):
     return fetch_kinds(t.listing_pages, t.detail_pages, ["fetch_id", "run_id", "fetched_at", "status"])
 
 
