@@ -175,4 +175,6 @@ class VersionedTable:
         target = self.begin()
         sink_parquet(df, target, partition_by)
         self.complete(target)
-        return self.spark.read.parquet(target)
+        # Read back with the written schema: partition values would otherwise
+        # be typed from folder names (a run id would come back as int).
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)

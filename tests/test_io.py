@@ -9,6 +9,9 @@ def test_rebuild_replaces_without_touching_earlier_files(spark, tmp_path):
     table.commit(spark.createDataFrame([(2, "c")], "run_id long, v string"), partition_by=["run_id"])
     assert sorted(tuple(r) for r in table.read().select("run_id", "v").collect()) == [(2, "c")]
     assert (tmp_path / "t" / "version=0" / "run_id=1").exists()  # nothing was deleted
+    # Partition values keep their written type and place (not int, not last).
+    stored = table.commit(spark.createDataFrame([(2026100400, "d")], "run_id long, v string"), partition_by=["run_id"])
+    assert stored.dtypes == [("run_id", "bigint"), ("v", "string")]
 
 
 def test_sinks_refuse_to_write_into_an_existing_folder(spark, tmp_path):
