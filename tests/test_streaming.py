@@ -62,3 +62,10 @@ def test_roster_stream_equals_brute_force(spark, odd):
             best[r.slug] = (k, r.name, r.fetch_id)
     got = {r.slug: (r.name, r.fetch_id) for r in streams.stream_roster_upsert(spark, odd).collect()}
     assert got == {s: (v[1], v[2]) for s, v in best.items()}
+
+
+def test_restarted_streams_neither_lose_nor_repeat_rows(spark, odd):
+    jobs = [streams.stream_fetch_windows, streams.stream_attribute_latest, streams.stream_roster_upsert]
+    first = [sorted(tuple(r) for r in job(spark, odd).collect()) for job in jobs]
+    again = [sorted(tuple(r) for r in job(spark, odd).collect()) for job in jobs]
+    assert again == first
