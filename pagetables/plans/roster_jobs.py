@@ -140,11 +140,12 @@ def page_count_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
     """
     first = X.listing_run_pages(listing_pages, spec).where(F.col("page_no") == 0)
     total_text = first_token("total_text")
-    n = digits_to_long(total_text)
-    return first.select(
-        "run_id",
-        total_text.alias("total_text"),
-        (F.floor(n / spec.page_size) + 1).cast("long").alias("n_pages"),
+    counted = first.select(
+        "run_id", total_text.alias("total_text"), digits_to_long(total_text).alias("_total")
+    )
+    # Integral division, exact for any long total.
+    return counted.select(
+        "run_id", "total_text", (F.expr(f"_total div {int(spec.page_size)}") + 1).alias("n_pages")
     )
 
 
