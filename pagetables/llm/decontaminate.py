@@ -138,7 +138,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         found.append(_finder(docs.sparkSession.sparkContext.broadcast(phrases))("text"))
 
     @F.udf(SPANS)
-    def merged(spans: list) -> list[dict]:
+    def merged(spans):
         return _merged([span.asDict() for span in spans])
 
     return docs.withColumn(column, F.array(*found)).withColumn(

@@ -206,7 +206,7 @@ def score_texts(column: pa.Array, model: LineModel) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> LineModel:
     """Train on documents (doc_id, text) and judgements (doc_id, quality: 1 good, 0 bad), at most rows of them."""
-    sample = labelled_texts(docs, labels.select("doc_id", F.col("quality").alias("label")), rows)
+    sample = labelled_texts(docs, labels.select("doc_id", F.col("quality").alias("label")), rows).toArrow()
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float64))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 LONGEST_EXAMPLE = 50_000
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Columns text and label of at most rows documents, the same ones on every run.
 
     labels has doc_id and label. Rows with a null in either, or without a document, are left out.
@@ -23,5 +22,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
         .filter(F.octet_length("text") <= LONGEST_EXAMPLE)
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "label")
-        .toArrow()
     )

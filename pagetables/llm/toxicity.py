@@ -48,8 +48,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(
-    toxic: list[np.ndarray],
-    unlabelled: list[np.ndarray],
+    toxic: pa.ListArray,
+    unlabelled: pa.ListArray,
     prior: float,
     steps: int = 120,
     rate: float = 0.1,
@@ -64,15 +64,15 @@ def train(
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     prior = float(np.clip(prior, 1e-3, 0.999))
     intercept = float(np.log(prior / (1 - prior)))
-    if not toxic or not unlabelled:
+    if not len(toxic) or not len(unlabelled):
         return weights, intercept
-    texts = toxic + unlabelled
-    flat = np.concatenate(texts).astype(np.int64)
-    rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    kept = np.flatnonzero(np.bincount(flat, minlength=1 << FEATURE_BITS) >= least_texts)
+    texts = pa.concat_arrays([toxic, unlabelled])
+    features = texts.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), texts.value_lengths().to_numpy())
+    kept = np.flatnonzero(np.bincount(features, minlength=1 << FEATURE_BITS) >= least_texts)
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[kept] = np.arange(len(kept))
-    columns = place[flat]
+    columns = place[features]
     rows, columns = rows[columns >= 0], columns[columns >= 0]
     at = np.searchsorted(rows, np.arange(len(texts) + 1))
     n_toxic = len(toxic)
@@ -123,10 +123,15 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, unlabelled_r
     found = judged.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     toxic = judged.filter("toxic = 1").select("doc_id", F.lit(1).alias("label"))
     unlabelled = judged.select("doc_id", F.lit(0).alias("label"))
+
+    @F.arrow_udf("array<int>")
+    def features(text: pa.Array) -> pa.Array:
+        parts = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(found, pa.int32())) for _, _, found, at in text_features(text)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
     examples = [
-        [features[a:b].astype(np.int32) for _, _, features, at in text_features(texts) for a, b in zip(at[:-1], at[1:])]
+        labelled_texts(docs, sample, rows).select(features("text").alias("features")).toArrow()["features"].combine_chunks()
         for sample, rows in ((toxic, toxic_rows), (unlabelled, unlabelled_rows))
-        for texts in [labelled_texts(docs, sample, rows)["text"].combine_chunks()]
     ]
     return ToxicityModel(*train(*examples, prior=found or 0.0, steps=steps))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time: bounds the working arrays to a few dozen MB.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1 << 16
 
 
@@ -84,7 +84,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
         out = np.full(size, base & (2**64 - 1), np.uint64)
@@ -96,8 +96,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(mapped: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of bytes, by differences of one running polynomial sum."""
-    size = 1 << max(10, int(len(mapped)).bit_length())
-    up, down = _powers(max(size, 2 * SLICE_BYTES))
+    up, down = _powers(max(SLICE_BYTES, 1 << len(mapped).bit_length()))
     sums = np.zeros(len(mapped) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[mapped] * up[: len(mapped)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
