@@ -18,7 +18,7 @@ TRAILING_SPACE_PATTERN = r"(?U)[\s\x1c-\x1f]+$"
 # point and digits, then an optional exponent.  Anything else (hex, 'nan',
 # 'inf', digit groups, type suffixes) is text.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Two characters read as a number, surrounding spaces allowed.
 SHORT_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
 # The largest integer a double holds exactly.

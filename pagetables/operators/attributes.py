@@ -4,12 +4,13 @@
 (label, value) with one entry per label.  The operators here attach those
 records to roster athletes, name their columns and widen them.  Widening
 needs the label list, which is schema metadata: it is the only thing these
-operators bring to the driver, and its size is checked.
+operators bring to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.operators.common import distinct_fetches
@@ -20,9 +21,6 @@ from pagetables.sources.storage import checkpointed
 
 # Microseconds per numbering bucket of fetch time.
 HOUR_MICROS = 3_600_000_000
-# Widening refuses label sets larger than this; pass labels explicitly or
-# fix the site spec instead of creating a table this wide.
-MAX_LABELS = 10_000
 
 
 def fetch_meta(pages: DataFrame) -> DataFrame:
@@ -59,7 +57,9 @@ def lookup_pages(urls: DataFrame, detail_pages: DataFrame) -> DataFrame:
 def roster_attributes(lookup: DataFrame, attributes: DataFrame) -> DataFrame:
     """Roster rows with the ``attributes`` array of their run detail page (null if none)."""
     pages = attributes.select("fetch_id", "attributes")
-    return lookup.join(pages, "fetch_id", "left")
+    without = lookup.where(F.col("fetch_id").isNull())  # kept out of the join: they would all meet in one task
+    found = lookup.where(F.col("fetch_id").isNotNull()).join(pages, "fetch_id", "left")
+    return found.unionByName(without, allowMissingColumns=True)
 
 
 def join_on_key(roster: DataFrame, lookup: DataFrame, merged: DataFrame) -> DataFrame:
@@ -137,17 +137,19 @@ def assign_column_names(labels_with_base: list[tuple[str, str]], reserved, renam
 def normalize_columns(merged: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """label, column, n_pages: a unique normalised column name for every label."""
     per_label = merged.groupBy("label").agg(F.count_distinct("fetch_id").alias("n_pages"))
-    names = per_label.select("label", normalized_base("label").alias("base"), "n_pages")
-    # One row per distinct label: the table's column list, checked in size.
-    rows = names.limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels; refusing to widen")
-    mapping = assign_column_names(
-        [(r["label"], r["base"]) for r in rows], spec.roster_columns, dict(spec.column_renames)
-    )
-    return merged.sparkSession.createDataFrame(
-        [(r["label"], mapping[r["label"]], r["n_pages"]) for r in rows],
-        "label string, column string, n_pages long",
+    renames = dict(spec.column_renames)
+
+    def name_columns(group: pd.DataFrame) -> pd.DataFrame:
+        names = assign_column_names(list(zip(group["label"], group["base"])), spec.roster_columns, renames)
+        return pd.DataFrame({"label": group["label"], "column": group["label"].map(names), "n_pages": group["n_pages"]})
+
+    # Names clash only if they are equal but for trailing numbers, so each such group is named on its own.
+    base = normalized_base("label")
+    renamed = F.coalesce(*(F.when(base == old, F.lit(new)) for old, new in renames.items()), base)
+    return (
+        per_label.select("label", base.alias("base"), "n_pages", F.regexp_replace(renamed, r"(-[0-9]+)+\z", "").alias("stem"))
+        .groupBy("stem")
+        .applyInPandas(name_columns, "label string, column string, n_pages long")
     )
 
 
@@ -226,6 +228,33 @@ def attribute_change_log(attributes: DataFrame) -> DataFrame:
     ).select("slug", "fetch_id", "fetched_at", "prev_fetch_id", "label", "old_value", "new_value")
 
 
+def attribute_history(pages: DataFrame) -> DataFrame:
+    """Versions of every label's value per slug, with the times between which each held.
+
+    pages has slug, fetch_id, fetched_at and attributes of the fetches that count. A version
+    starts at a fetch whose predecessor lacks the label or has another value, and ends before the
+    next fetch that does. Fetches meet their neighbours by number, so a page that is fetched all
+    the time is spread over many tasks; only starts and ends are ranked.
+    """
+    numbered = checkpointed(
+        number_fetches(pages.select("slug", "fetch_id", "fetched_at", F.map_from_entries("attributes").alias("attrs")), "slug")
+    )
+    following = numbered.select(
+        "slug", (F.col("seq") - 1).alias("seq"), F.col("attrs").alias("next_attrs"), F.col("fetched_at").alias("next_at")
+    )
+    paired = with_previous(numbered, "slug", ["attrs"]).join(following, ["slug", "seq"], "left")
+
+    def turns(beside: str, kept: list) -> DataFrame:
+        differs = lambda label, value: ~F.coalesce(F.try_element_at(F.col(beside), label) == value, F.lit(False))
+        rows = paired.select("slug", "seq", *kept, F.explode(F.map_filter("attrs", differs)).alias("label", "value"))
+        order = Window.partitionBy("slug", "label").orderBy("seq")
+        return rows.withColumn("version", F.row_number().over(order)).drop("seq")
+
+    starts = turns("prev_attrs", [F.col("fetched_at").alias("valid_from")])
+    ends = turns("next_attrs", [F.col("next_at").alias("valid_to")]).drop("value")
+    return starts.join(ends, ["slug", "label", "version"]).select("slug", "label", "version", "value", "valid_from", "valid_to")
+
+
 def unchanged_page_skips(detail_pages: DataFrame) -> DataFrame:
     """Per url: good fetches, and how many repeat the previous good fetch's body.
 
@@ -250,8 +279,6 @@ def unchanged_page_skips(detail_pages: DataFrame) -> DataFrame:
 
 def top_attribute_values(current: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most common values per label across slugs, ties at the cut kept."""
-    from pyspark.sql import Window
-
     counts = current.groupBy("label", "value").agg(F.count_distinct("slug").alias("n_athletes"))
     ranked = counts.withColumn(
         "rank", F.rank().over(Window.partitionBy("label").orderBy(F.desc("n_athletes")))

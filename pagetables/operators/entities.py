@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pagetables.functions.text import record_part, slugify
 from pagetables.operators.common import keep_latest
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import bounded_broadcast
 
 CARD_FIELDS = ["img", "nick_name", "name", "weight_class", "record"]
 ROSTER_COLUMNS = ["run_id", "slug", *CARD_FIELDS]
@@ -23,15 +22,11 @@ NUMBERING_BUCKET_PAGES = 64
 
 
 def distinct_rules(key_overrides: DataFrame) -> DataFrame:
-    """Override rules as distinct (slug, nick_name) pairs, ready to broadcast.
-
-    Several identical rules rewrite a card once.  The rule table is a small,
-    hand-kept table; it is broadcast only after its size is checked.
+    """Override rules as distinct (slug, nick_name) pairs: several identical rules rewrite a card once.
     """
-    rules = key_overrides.select(
+    return key_overrides.select(
         F.col("slug").alias("rule_slug"), F.col("nick_name").alias("rule_nick_name")
     ).distinct()
-    return bounded_broadcast(rules)
 
 
 def override_keys(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
@@ -189,11 +184,11 @@ def page_shift_duplicates(keyed_cards: DataFrame) -> DataFrame:
     return grouped.where(F.size("pages") >= 2)
 
 
-def override_hits(cards: DataFrame, key_overrides: DataFrame, max_rules: int = 100_000) -> DataFrame:
+def override_hits(cards: DataFrame, key_overrides: DataFrame) -> DataFrame:
     """Per run with cards and per rule: how many cards the rule rewrote.
 
     Rules with no hit appear with 0, so dead rules surface.  The rule table is
-    hand-kept configuration: it is read (size-checked) as a literal list, and
+    hand-kept configuration: it is read as a literal list, and
     every run with cards gets one row per rule by exploding that list, so no
     join pairs the two tables.
     """
@@ -203,13 +198,11 @@ def override_hits(cards: DataFrame, key_overrides: DataFrame, max_rules: int = 1
         F.col("nick_name").alias("rule_nick_name"),
         F.lower(F.concat_ws("-", "slug", "nick_name")).alias("new_slug"),
     )
-    listed = rules.select("rule_id", "new_slug").limit(max_rules + 1).collect()
-    if len(listed) > max_rules:
-        raise ValueError(f"more than {max_rules} override rules")
+    listed = rules.select("rule_id", "new_slug").collect()
     with_base = cards.select("run_id", slugify("name").alias("base_slug"), "nick_name")
     hits = (
         with_base.join(
-            bounded_broadcast(rules),
+            rules,
             (F.col("base_slug") == F.col("rule_slug")) & (F.col("nick_name") == F.col("rule_nick_name")),
         )
         .groupBy("run_id", "rule_id")

@@ -41,7 +41,7 @@ def retry_outcomes(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFra
     detail = detail_pages.select(
         F.lit("detail").alias("kind"), "fetch_id", "run_id", "url", "fetched_at", "status"
     )
-    rows = distinct_fetches(listing.unionByName(detail).where(F.col("run_id").isNotNull()))
+    rows = listing.unionByName(detail).where(F.col("run_id").isNotNull()).dropDuplicates(["kind", "fetch_id"])
     failed = F.col("status").isNull() | (F.col("status") != 200)
     per_url = rows.groupBy("run_id", "url", "kind").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -105,9 +105,8 @@ def fetch_latency_quantiles(
     Quantiles come from Spark's streaming quantile sketch; ``accuracy``
     bounds the rank error at ``n / accuracy``.
     """
-    rows = distinct_fetches(
-        fetch_kinds(listing_pages, detail_pages, ["fetch_id", "run_id", "status", "elapsed_ms"])
-    ).where((F.col("status") == 200) & F.col("elapsed_ms").isNotNull())
+    every = fetch_kinds(listing_pages, detail_pages, ["fetch_id", "run_id", "status", "elapsed_ms"])
+    rows = every.dropDuplicates(["kind", "fetch_id"]).where((F.col("status") == 200) & F.col("elapsed_ms").isNotNull())
     q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "kind",
@@ -118,25 +117,10 @@ def fetch_latency_quantiles(
     )
 
 
-def approx_distinct_urls(detail_pages: DataFrame, exact_below: int = 1_000) -> DataFrame:
-    """Per run (null for the watch crawl): distinct urls requested, estimated.
-
-    A HyperLogLog++ sketch (1% relative error) estimates each run; runs whose
-    estimate is small are then counted exactly, so small counts are exact.
-    Only the small runs' keys (at most one row per run) are broadcast.
-    """
-    rows = detail_pages.select("run_id", "url")
-    est = rows.groupBy("run_id").agg(F.approx_count_distinct("url", 0.01).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select(F.col("run_id").alias("_run"))
-    exact = (
-        rows.join(F.broadcast(small), rows["run_id"].eqNullSafe(small["_run"]))
-        .groupBy("run_id")
-        .agg(F.count_distinct("url").alias("exact"))
-    )
-    joined = est.join(exact, est["run_id"].eqNullSafe(exact["run_id"]), "left")
-    return joined.select(
-        est["run_id"].alias("run_id"), F.coalesce(exact["exact"], est["approx"]).cast("long").alias("approx_urls")
-    )
+def approx_distinct_urls(detail_pages: DataFrame) -> DataFrame:
+    """Per run (null for the watch crawl): distinct urls requested, estimated by one sketch of 4,096 registers."""
+    urls = F.hll_sketch_estimate(F.hll_sketch_agg("url", 12))
+    return detail_pages.groupBy("run_id").agg(urls.cast("long").alias("approx_urls"))
 
 
 def heavy_hitter_urls(detail_pages: DataFrame, min_share: float = 0.0075) -> DataFrame:

@@ -17,6 +17,7 @@ from pagetables.operators.common import keep_latest
 from pagetables.operators.runs import latest_successful_run
 from pagetables.plans.roster_jobs import roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
+from pagetables.operators.monitoring import truncated
 from pagetables.sources.storage import VersionedTable, checkpointed, output_path
 from pagetables.sources.tables import CrawlTables
 
@@ -179,6 +180,38 @@ def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.attribute_change_log(page_attributes(CrawlTables(spark, tables_dir)))
 
 
+def attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each athlete page's attribute values, with the times between which each held.
+
+    Only whole pages with attribute sections count; others neither start nor end a version.
+    """
+    t = CrawlTables(spark, tables_dir)
+    whole = t.detail_pages.where((F.col("status") == 200) & ~truncated()).select("fetch_id").distinct()
+    pages = X.page_attributes(page_sections(t).where(F.size("sections") > 0)).join(whole, "fetch_id", "left_semi")
+    return A.attribute_history(pages)
+
+
+def extraction_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: roster athletes, those with a detail page, and those whose page yielded attributes.
+
+    Runs without any page stay in the result with zeros, so a broken listing shows.
+    """
+    t = CrawlTables(spark, tables_dir)
+    lookup = run_lookup(t)[1]
+    yielding = page_attributes(t).where(F.size("attributes") > 0).select("fetch_id")
+    athletes = lookup.groupBy("run_id").agg(F.count("*").alias("n_athletes"), F.count("fetch_id").alias("n_pages"))
+    found = lookup.where(F.col("fetch_id").isNotNull()).join(yielding, "fetch_id", "left_semi").groupBy("run_id").agg(F.count("*").alias("n_yielding"))
+    counts = t.crawl_runs.select("run_id").join(athletes, "run_id", "left").join(found, "run_id", "left").fillna(0)
+    return counts.select(
+        "run_id",
+        "n_athletes",
+        "n_pages",
+        "n_yielding",
+        F.try_divide("n_yielding", "n_athletes").alias("share"),
+        F.try_divide("n_yielding", "n_pages").alias("page_share"),
+    )
+
+
 def top_attribute_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most common current values of every label, ties at the cut kept."""
     return A.top_attribute_values(current_attributes(CrawlTables(spark, tables_dir)))

@@ -237,3 +237,32 @@ def _quarantine(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
     """
     stored = VersionedTable(spark, out).commit(result, partition_by=["valid"])
     return stored.select(*result.columns)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store every distinct page body once, and the fetch logs with body ids; returns one row per body.
+
+    Before the archive counts as complete, its logs and bodies are joined again: a fetch whose
+    body isn't there, or isn't the one that was fetched, is an error.
+    """
+    t = CrawlTables(spark, tables_dir)
+    out = out or output_path(spark, tables_dir, "archive")
+    body_id = F.sha2("html", 256).alias("body_id")
+    bodies, logs = [], []
+    for name, pages in (("listing_pages", t.listing_pages), ("detail_pages", t.detail_pages)):
+        bodies.append(pages.where(F.col("html").isNotNull()).select(body_id, "html"))
+        log = distinct_fetches(pages.select(*(c for c in pages.columns if c != "html"), body_id))
+        logs.append(VersionedTable(spark, f"{out}/{name}").commit(log).select("url", "fetched_at", "body_id"))
+    stored = VersionedTable(spark, f"{out}/bodies").commit(bodies[0].union(bodies[1]).groupBy("body_id").agg(F.any_value("html").alias("html")))
+    kept = stored.select("body_id", F.octet_length("html").cast("long").alias("n_bytes"), (F.sha2("html", 256) == F.col("body_id")).alias("_same"))
+    fetches = logs[0].union(logs[1]).where(F.col("body_id").isNotNull())
+    per_body = fetches.groupBy("body_id").agg(
+        F.count("*").alias("n_fetches"),
+        F.count_distinct("url").alias("n_urls"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    archived = per_body.join(kept, "body_id", "left")
+    if archived.where(~F.coalesce("_same", F.lit(False))).count():
+        raise ValueError(f"the archive in {out} lacks bodies of its fetch logs")
+    return archived.select("body_id", "n_bytes", "n_fetches", "n_urls", "first_fetched_at", "last_fetched_at")

@@ -1,24 +1,23 @@
 """A whole refresh as one Spark application: fetch, then roster, attributes, curated.
 
-Stages run in order and each replaces its stored output.  A stage that has
-finished writes a marker; a restart after a stop skips finished stages and
-runs the rest, so finished outputs are not rewritten and a rerun gives the
-same tables.  Fetching is done only for the open work items of runs that
-did not finish, and only when a transport is given.
+The open work items of runs that didn't finish are fetched and stored with the
+crawl's pages, and each stage builds its stored table anew from all of them. A
+refresh that stopped goes on under its id: pages it has stored aren't fetched
+again, and stages it has finished are skipped.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.plans import attribute_jobs, curate_jobs, roster_jobs
 from pagetables.plans.crawl_jobs import open_work_of
 from pagetables.sources.fetch import fetch_pages as fetch_urls
-from pagetables.sources.storage import output_path
-from pagetables.sources.tables import CrawlTables
-
-STAGES = ("roster", "attributes", "curated")
+from pagetables.sources.storage import checkpointed, output_path
+from pagetables.sources.tables import SCHEMAS, CrawlTables, fetched_pages
 
 
 def _marker_exists(spark: SparkSession, path: str) -> bool:
@@ -35,35 +34,41 @@ def _write_marker(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).create(p, False).close()
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, transport=None, refresh_id: str = "latest") -> DataFrame:
+def _fetch_open(spark: SparkSession, tables_dir: str, transport, kind: str, max_in_flight: int) -> None:
+    """Fetch the open items of one kind and add them to their runs' stored pages."""
+    name = f"{kind}_pages"
+    items = open_work_of(CrawlTables(spark, tables_dir)).where(F.col("kind") == kind).select("run_id", "url")
+    fetched = fetch_urls(checkpointed(items), transport, max_in_flight=max_in_flight).withColumns(
+        {"page_no": F.regexp_extract("url", "[?&]page=([0-9]+)", 1).try_cast("int"), "stored_at": F.current_timestamp()}
+    )
+    new = checkpointed(fetched.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name])))
+    stored = fetched_pages(spark, tables_dir, name)
+    if new.count():
+        before = stored.read(SCHEMAS[name])
+        stored.commit(new if before is None else before.unionByName(new))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, transport=None, refresh_id: str | None = None) -> DataFrame:
     """Run the refresh stages in order; returns one row per stage with its outcome.
 
-    ``refresh_id`` names this refresh: stages finished under the same id are
-    skipped on restart.  With a ``transport``, the open work items of
-    unfinished runs are fetched first (10 listing / 100 detail requests in
-    flight) and stored beside the crawl's own fetches.
+    Every call is a refresh of its own and replaces the stored roster, attributes and curated
+    tables, unless ``refresh_id`` names one that stopped. Pages are fetched only with a
+    ``transport``: first the open listing pages (10 requests in flight), then the detail pages
+    (100), also those of athletes that the new listing pages show. The row of open_work_items
+    counts what is still open after that.
     """
-    t = CrawlTables(spark, tables_dir)
-    base = output_path(spark, tables_dir, f"refresh/{refresh_id}")
-    report = []
-    open_items = open_work_of(t)
+    base = output_path(spark, tables_dir, f"refresh/{refresh_id or uuid4().hex}")
     if transport is not None:
-        for kind, limit in (("listing", 10), ("detail", 100)):
-            todo = open_items.where(F.col("kind") == kind).select("run_id", "url")
-            fetched = fetch_urls(todo, transport, max_in_flight=limit)
-            fetched.write.mode("append").parquet(f"{base}/fetched_{kind}")
-    report.append(("open_work_items", open_items.count(), False))
-    builders = {
-        "roster": lambda: roster_jobs.build_roster(spark, tables_dir, f"{base}/roster"),
-        "attributes": lambda: attribute_jobs.build_attributes(spark, tables_dir, f"{base}/attributes"),
-        "curated": lambda: curate_jobs.build_curated(spark, tables_dir, f"{base}/curated"),
-    }
-    for stage in STAGES:
+        _fetch_open(spark, tables_dir, transport, "listing", 10)
+        _fetch_open(spark, tables_dir, transport, "detail", 100)
+    report = [("open_work_items", open_work_of(CrawlTables(spark, tables_dir)).count(), False)]
+    builders = {"roster": roster_jobs.build_roster, "attributes": attribute_jobs.build_attributes, "curated": curate_jobs.build_curated}
+    for stage, build in builders.items():
         marker = f"{base}/_DONE_{stage}"
         if _marker_exists(spark, marker):
             report.append((stage, None, True))
             continue
-        rows = builders[stage]().count()
+        rows = build(spark, tables_dir).count()
         _write_marker(spark, marker)
         report.append((stage, rows, False))
     return spark.createDataFrame(report, "stage string, rows long, skipped boolean")

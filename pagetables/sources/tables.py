@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pagetables.sources.storage import VersionedTable, output_path
+
 LISTING_PAGES = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -74,8 +76,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def fetched_pages(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
+    """Pages that refreshes fetched since the crawl was stored; they count as the crawl's own."""
+    return VersionedTable(spark, output_path(spark, tables_dir, f"fetched/{name}"))
+
+
 class CrawlTables:
-    """The four tables of one stored crawl, read lazily on first use."""
+    """The four tables of one stored crawl, read lazily on first use.
+
+    The page tables include what later refreshes fetched for the crawl's runs.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -91,7 +101,11 @@ class CrawlTables:
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            table = read_table(self.spark, self.tables_dir, name)
+            if name in ("listing_pages", "detail_pages"):
+                fetched = fetched_pages(self.spark, self.tables_dir, name).read(SCHEMAS[name])
+                table = table if fetched is None else table.unionByName(fetched)
+            self._cache[name] = table
         return self._cache[name]
 
     @property

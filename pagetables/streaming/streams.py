@@ -28,21 +28,22 @@ from pagetables.sources.tables import SCHEMAS, read_table, table_path
 
 # Rows may land this long after they were fetched and must still count.
 LATENESS = "72 hours"
+# New files read per micro-batch; a larger file is a batch of its own.
+TRIGGER_BYTES = 8 << 30
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored fetch table as a file stream with its declared schema.
 
-    The stream watches the crawl folder and picks up the table's files (the
-    stored file, or files of the same name added later), one per trigger.
+    A table stored as a folder is watched for new part files. One stored as a
+    single file is picked out of the crawl folder by its name.
     """
-    file_name = table_path(tables_dir, name).rsplit("/", 1)[1]
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", file_name)
-        .parquet(tables_dir)
-    )
+    path = table_path(tables_dir, name)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", TRIGGER_BYTES)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables_dir)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -110,15 +111,16 @@ def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch outcomes per hourly event-time window, kind and outcome.
 
     Rows up to 72 hours late still count: the watermark on ``fetched_at``
-    keeps windows open that long and updates windows already emitted.
+    keeps windows open that long and updates windows already emitted. Each
+    table has its own watermark, so the one that lags loses no rows.
     Copies of a fetch count once.  Each micro-batch's updated windows replace
     the stored counts of those windows.
     """
     table = VersionedTable(spark, _paths(spark, tables_dir, "fetch_windows")[0])
     checkpoint = _paths(spark, tables_dir, "fetch_windows")[1]
     cols = ["fetch_id", "run_id", "fetched_at", "status"]
-    listing = read_stream(spark, tables_dir, "listing_pages")
-    detail = read_stream(spark, tables_dir, "detail_pages")
+    listing = read_stream(spark, tables_dir, "listing_pages").withWatermark("fetched_at", LATENESS)
+    detail = read_stream(spark, tables_dir, "detail_pages").withWatermark("fetched_at", LATENESS)
     rows = fetch_kinds(listing, detail, cols)
     outcome = (
         F.when(F.col("status").isNull(), F.lit("transport_error"))
@@ -126,8 +128,7 @@ def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("http_error"))
     )
     counts = (
-        rows.withWatermark("fetched_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
+        rows.dropDuplicatesWithinWatermark(["kind", "fetch_id"])
         .withColumn("outcome", outcome)
         .groupBy(F.window("fetched_at", "1 hour"), "kind", "outcome")
         .agg(F.count(F.lit(1)).alias("n_fetches"))

@@ -98,3 +98,11 @@ def test_parsing_never_raises(text):
 @given(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "</p>", "x", "<br>", "<!--", "-->", "&amp;", "<", ">"]), max_size=60))
 def test_tag_soup_never_raises(parts):
     parse_html("".join(parts))
+
+
+def test_digits_end_where_the_text_ends(spark):
+    from pagetables.functions.text import digits_to_long, record_part
+
+    rows = spark.createDataFrame([("23",), ("23\n",), ("20-3-1",), ("20-3-1\n",)], "t string")
+    got = rows.select(digits_to_long("t").alias("n"), record_part("t", 3).alias("draws")).collect()
+    assert [r.n for r in got] == [23, None, None, None] and [r.draws for r in got] == [None, None, 1, None]

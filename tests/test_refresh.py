@@ -6,7 +6,9 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pagetables.plans import refresh_jobs
+from pagetables.plans.crawl_jobs import open_work_of
 from pagetables.sources.fetch import fetch_pages
+from pagetables.sources.tables import CrawlTables
 
 
 class FlakyTransport:
@@ -46,6 +48,30 @@ def test_fetch_retries_each_url_until_done(spark):
     assert len({r.fetch_id for r in got}) == len(got)
 
 
+class SiteInOrder:
+    """Made-up transport: every page is there."""
+
+    def __call__(self, row):
+        return 200, f"<html><body>{row['url']}</body></html>", None
+
+
+class NoSite:
+    def __call__(self, row):
+        raise AssertionError(f"{row['url']} was fetched again")
+
+
+def test_refresh_adds_fetched_pages_and_never_fetches_them_again(spark, data_root, tmp_path):
+    folder = tmp_path / "crawl"
+    folder.symlink_to(data_root / "sf0.001")
+    before = CrawlTables(spark, str(folder))
+    n_pages, n_open = before.detail_pages.count(), open_work_of(before).count()
+    report = {r.stage: r.rows for r in refresh_jobs.full_refresh(spark, str(folder), SiteInOrder()).collect()}
+    assert n_open > 0 == report["open_work_items"]
+    assert CrawlTables(spark, str(folder)).detail_pages.count() > n_pages
+    again = refresh_jobs.full_refresh(spark, str(folder), NoSite())
+    assert again.where("skipped").count() == 0 and {r.stage: r.rows for r in again.collect()} == report
+
+
 def test_refresh_skips_finished_stages_on_restart(spark, data_root):
     folder = str(data_root / "sf0.001")
     first = {r.stage: (r.rows, r.skipped) for r in refresh_jobs.full_refresh(spark, folder, refresh_id="t1").collect()}

@@ -69,3 +69,15 @@ def test_restarted_streams_neither_lose_nor_repeat_rows(spark, odd):
     first = [sorted(tuple(r) for r in job(spark, odd).collect()) for job in jobs]
     again = [sorted(tuple(r) for r in job(spark, odd).collect()) for job in jobs]
     assert again == first
+
+
+def test_streams_read_tables_of_many_late_files(spark, odd, tmp_path):
+    """The same rows as 2 listing and 8 detail files in order of arrival, copies and late rows included."""
+    for name, parts in (("listing_pages", 2), ("detail_pages", 8)):
+        rows = CrawlTables(spark, odd)._get(name).repartitionByRange(parts, "stored_at")
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    CrawlTables(spark, odd).key_overrides.write.parquet(str(tmp_path / "key_overrides.parquet"))
+    for job in (streams.stream_fetch_windows, streams.stream_attribute_latest, streams.stream_roster_upsert):
+        one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (odd, str(tmp_path)))
+        assert one == many
+    assert streams.stream_dedup_fetches(spark, str(tmp_path)).count() == streams.stream_dedup_fetches(spark, odd).count()
