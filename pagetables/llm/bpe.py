@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces of text between spaces whose encodings a worker keeps; beyond that it starts afresh.
-KEPT_PIECES = 1 << 19
+KEPT_PIECES = 1 << 18
 SLICE_CHARS = 1 << 20
 NEVER = np.int64(1) << 40
 #: How this kind of tokenizer cuts normalised text into words; what matches nothing is dropped.
