@@ -63,9 +63,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat benchmark passages of 13 words or more, and how much of each document does."""
-    docs = readread_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = F.col("benchmark_hits")
-    return decontaminate.with_benchmark_hits(docs, readread_table(spark, tables_dir, "benchmark")).select(
+    return decontaminate.with_benchmark_hits(docs, read_table(spark, tables_dir, "benchmark")).select(
         "doc_id",
         found.n_words.alias("n_words"),
         decontaminate.n_removed(found.removal_spans).alias("n_hit"),
