@@ -15,7 +15,9 @@ import unicodedata
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 KEPT_PIECES = 1 << 19
 SLICE_CHARS = 1 << 20
 NEVER = np.int64(1) << 40
+#: Words of more characters are merged one by one, others in groups of so many.
+LONG_WORD = 40
+MERGED_TOGETHER = 4096
 #: How this kind of tokenizer cuts normalised text into words; what matches nothing is dropped.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: str.split() takes these for white space, the rule above doesn't.
@@ -43,6 +48,24 @@ def _printable_bytes() -> list[str]:
 BYTE_CHARACTERS = _printable_bytes()
 
 
+class IdLists:
+    """Lists of ids, numbered in the order they were added."""
+
+    def __init__(self):
+        self.flat, self.starts = array("i"), array("q", [0])
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts.frombytes((len(self.flat) + np.cumsum(sizes)).astype(np.int64).tobytes())
+        self.flat.frombytes(ids.astype(np.int32).tobytes())
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of these numbers end to end, and their sizes."""
+        starts, flat = np.frombuffer(self.starts, np.int64), np.frombuffer(self.flat, np.int32) if self.flat else np.zeros(0, np.int32)
+        sizes = starts[numbers + 1] - starts[numbers]
+        before = np.cumsum(sizes) - sizes
+        return flat[np.repeat(starts[numbers] - before, sizes) + np.arange(sizes.sum())], sizes
+
+
 class Encoder:
     """Encodes and decodes as the tokenizer file's rules say, without added special tokens."""
 
@@ -51,9 +74,6 @@ class Encoder:
         model = rules["model"]
         self.end = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = model["vocab"]
-        self.longest: dict[str, int] = {}  # by first three characters
-        for token in self.ids:
-            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         special = {token["content"]: token["id"] for token in rules["added_tokens"]}
         self.special = special
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -63,6 +83,13 @@ class Encoder:
         for token, i in [*self.ids.items(), *special.items()]:
             names[i] = token
         self.names = pa.array(names)
+        # Finds entries in words that end with a line break, which stands for the mark of a word's end.
+        self.matcher, self.width = ahocorasick.Automaton(), np.zeros(n, np.int64)
+        for token, i in self.ids.items():
+            text = token.removesuffix(self.end) + "\n" if self.end and token.endswith(self.end) else token
+            self.matcher.add_word(text, i)
+            self.width[i] = len(text)
+        self.matcher.make_automaton()
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         left, right, made = (np.array([self.ids[x] for x in part], np.int64) for part in ([a for a, _ in merges], [b for _, b in merges], [a + b for a, b in merges]))
         order = np.argsort(left * n + right, kind="stable")
@@ -80,9 +107,9 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
-        self.flat, self.starts = array("i"), array("q", [0])
+        self.word_ids, self.piece_ids = IdLists(), IdLists()
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
         """Whether a and b stay apart side by side, up to the merge numbered before.
@@ -104,23 +131,52 @@ class Encoder:
             open_ = open_[~merged & ~whole]
         return apart
 
-    def guess(self, word: str) -> list[int]:
-        """Longest entries from the left; none at all if some character has no entry."""
-        found, start, ids, size = [], 0, self.ids, len(word)
-        last = word + self.end
-        while start < size:
-            reach = start + self.longest.get(last[start : start + 3], 2)
-            if reach >= len(last) and (token := ids.get(last[start:])) is not None:
-                found.append(token)
-                break
-            for stop in range(min(size - 1, reach), start, -1):
-                if (token := ids.get(word[start:stop])) is not None:
-                    found.append(token)
-                    start = stop
-                    break
-            else:
-                return []
-        return found
+    def guess(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longest entries from the left, the word each belongs to, and which words they don't cover."""
+        found = np.fromiter(chain.from_iterable(self.matcher.iter_long("\n".join([*words, ""]))), np.int64).reshape(-1, 2)
+        size = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        word = np.searchsorted(np.cumsum(size), found[:, 0], side="right")
+        covered = np.bincount(word, self.width[found[:, 1]], len(words))
+        return found[:, 1], word, covered != size
+
+    def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Number of the merge of a and b, NEVER if there is none."""
+        key = a * self.n + b
+        place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == key) & (a >= 0) & (b >= 0), self.pair_rank[place], NEVER)
+
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """merge() for many words at once: each step makes the next merge of every word that has one."""
+        done: list[list[int]] = [[]] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order and len(words[order[-1]]) > LONG_WORD:
+            i = order.pop()
+            done[i] = self.merge(words[i])
+        for first in range(0, len(order), MERGED_TOGETHER):
+            own = order[first : first + MERGED_TOGETHER]
+            starts = [[*map(self.ids.get, words[i][:-1]), self.ids.get(words[i][-1] + self.end)] for i in own]
+            starts = [[part for part in parts if part is not None] for parts in starts]
+            # One more column than parts, so that there is always a next one to move up.
+            wide = max(map(len, starts)) + 2
+            parts = np.array([row + [-1] * (wide - len(row)) for row in starts], np.int64)
+            ranks = np.full(parts.shape, NEVER)
+            ranks[:, :-1] = self.ranks(parts[:, :-1], parts[:, 1:])
+            row, columns = np.arange(len(own)), np.arange(wide)
+            while len(row):
+                at = ranks.argmin(1)
+                rank = ranks[np.arange(len(row)), at]
+                ended = rank == NEVER
+                for i, ids in zip(row[ended].tolist(), parts[ended].tolist()):
+                    done[own[i]] = ids[: ids.index(-1)]
+                row, parts, ranks, at, rank = (x[~ended] for x in (row, parts, ranks, at, rank))
+                here = np.arange(len(row))
+                moved = np.minimum(columns + (columns > at[:, None]), wide - 1)
+                parts, ranks = np.take_along_axis(parts, moved, 1), np.take_along_axis(ranks, moved, 1)
+                parts[here, at] = self.made[rank]
+                ranks[here, at] = self.ranks(parts[here, at], parts[here, at + 1])
+                later = here[at > 0]
+                ranks[later, at[later] - 1] = self.ranks(parts[later, at[later] - 1], parts[later, at[later]])
+        return done
 
     def merge(self, word: str) -> list[int]:
         """Apply the merges one by one, lowest number first, then leftmost; unknown characters are left out."""
@@ -159,31 +215,33 @@ class Encoder:
                     heapq.heappush(queue, (new, k))
         return [part for part in parts if part >= 0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        guesses = [self.guess(word) for word in words]
-        sizes = np.array([len(x) for x in guesses], np.int64)
-        flat = np.fromiter((i for x in guesses for i in x), np.int64, sizes.sum())
-        word = np.repeat(np.arange(len(words)), sizes)
-        failed = sizes == 0
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and the number of each word's."""
+        flat, word, failed = self.guess(words)
         failed[word[~self.reachable[flat]]] = True
-        inner = np.flatnonzero(word[1:] == word[:-1])
+        inner = np.flatnonzero((word[1:] == word[:-1]) & ~failed[word[1:]])
         pairs, which = np.unique(flat[inner] * self.n + flat[inner + 1], return_inverse=True)
         failed[word[inner[~self.compatible(pairs // self.n, pairs % self.n)[which]]]] = True
-        for i in np.flatnonzero(failed):
-            guesses[i] = self.merge(words[i])
-        return guesses
+        wrong = np.flatnonzero(failed)
+        merged = self.merge_all([words[i] for i in wrong])
+        right = ~failed[word]
+        word = np.concatenate([word[right], np.repeat(wrong, [len(ids) for ids in merged])])
+        flat = np.concatenate([flat[right], np.fromiter(chain.from_iterable(merged), np.int64)])
+        return flat[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces of normalised text between spaces, and keep the results."""
         words = [[piece] if piece.isalpha() else self.words_of(piece) for piece in pieces]
-        new = list({word for own in words for word in own} - self.words.keys())
-        spelled = [word if word.isascii() and word.isprintable() else "".join(map(BYTE_CHARACTERS.__getitem__, word.encode())) for word in new]
-        self.words.update(zip(new, self.encode_words(spelled)))
-        for piece, own in zip(pieces, words):
-            self.pieces[piece] = len(self.starts) - 1
-            for word in own:
-                self.flat.extend(self.words[word])
-            self.starts.append(len(self.flat))
+        flat = [word for own in words for word in own]
+        if new := [word for word in set(flat) if word not in self.words]:
+            spelled = [word if word.isascii() and word.isprintable() else "".join(map(BYTE_CHARACTERS.__getitem__, word.encode())) for word in new]
+            self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+            self.word_ids.add(*self.encode_words(spelled))
+        ids, sizes = self.word_ids.take(np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat)))
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        at = before[np.concatenate([[0], np.cumsum([len(own) for own in words])]).astype(np.int64)]
+        self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces))))
+        self.piece_ids.add(ids, np.diff(at))
 
     def _split(self, text: str) -> list[str]:
         if self.split_special and "<|" in text and len(parts := self.split_special.split(text)) > 1:
@@ -198,18 +256,18 @@ class Encoder:
         flat = [piece for own in pieces for piece in own]
         if len(self.pieces) > KEPT_PIECES:
             self.forget()
-        new = set(flat) - self.pieces.keys()
-        for token in new & self.special.keys():
-            self.pieces[token] = len(self.starts) - 1
-            self.flat.append(self.special[token])
-            self.starts.append(len(self.flat))
-        self.learn(list(new - self.special.keys()))
-        index = np.fromiter(map(self.pieces.__getitem__, flat), np.int64, len(flat))
-        starts, ids = np.array(self.starts), np.array(self.flat, np.int32)
-        size = starts[index + 1] - starts[index]
-        before = np.concatenate([[0], np.cumsum(size)])
+        coded = pa.array(flat, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self.pieces]
+        for token in self.special.keys() & new:
+            self.pieces[token] = len(self.pieces)
+            self.piece_ids.add(np.array([self.special[token]]), np.array([1]))
+        self.learn([piece for piece in new if piece not in self.special])
+        numbers = np.fromiter(map(self.pieces.__getitem__, distinct), np.int64, len(distinct))
+        ids, sizes = self.piece_ids.take(numbers[coded.indices.to_numpy()])
+        before = np.concatenate([[0], np.cumsum(sizes)])
         at = before[np.concatenate([[0], np.cumsum([len(own) for own in pieces])]).astype(np.int64)]
-        return ids[np.repeat(starts[index] - before[:-1], size) + np.arange(before[-1])], np.diff(at)
+        return ids, np.diff(at)
 
 
 @lru_cache(maxsize=2)
