@@ -14,8 +14,7 @@ from pagetables.operators import attributes as A
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.common import keep_latest
-from pagetables.operators.runs import latest_successful_run
-from pagetables.plans.roster_jobs import roster
+from pagetables.plans.roster_jobs import latest_listing, roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
 from pagetables.operators.monitoring import truncated
 from pagetables.sources.storage import VersionedTable, checkpointed, output_path
@@ -225,7 +224,7 @@ def unchanged_page_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detail_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each athlete of the latest successful run last had a good detail fetch."""
     t = CrawlTables(spark, tables_dir)
-    urls = E.detail_urls(roster(t)).join(F.broadcast(latest_successful_run(t.crawl_runs)), "run_id")
+    urls = E.detail_urls(roster(latest_listing(t)))
     ok = (
         A.fetch_meta(t.detail_pages)
         .where(F.col("status") == 200)

@@ -12,7 +12,7 @@ from pagetables.operators import monitoring as M
 from pagetables.operators.attributes import fetch_meta
 from pagetables.operators.common import distinct_fetches
 from pagetables.operators.runs import SUCCESS
-from pagetables.plans.roster_jobs import paginate_urls_of, roster
+from pagetables.plans.roster_jobs import paginate_urls_of, roster, run_pages
 from pagetables.site import ATHLETE_DIRECTORY
 from pagetables.sources.storage import VersionedTable, output_path
 from pagetables.sources.tables import CrawlTables
@@ -74,7 +74,7 @@ def crawl_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("_dt"),
         F.count_if(F.col("status") != 200).alias("_dh"),
     )
-    cards = X.extract_cards(t.listing_pages).groupBy("run_id").agg(F.count(F.lit(1)).alias("cards"))
+    cards = run_pages(t).groupBy("run_id").agg(F.sum(F.size("cards")).alias("cards"))
     sizes = roster(t).groupBy("run_id").agg(F.count(F.lit(1)).alias("roster"))
     runs = t.crawl_runs.select("run_id", "state", "started_at", "finished_at")
     joined = (

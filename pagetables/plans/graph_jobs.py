@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.operators import extract as X
+from pagetables.plans.roster_jobs import dense_prefix_length
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import checkpoint_dir
+from pagetables.sources.storage import checkpointed
 from pagetables.sources.tables import CrawlTables
 
-# Levels between checkpoints of the visited set.
-VISITED_CHECKPOINT_LEVELS = 10
-
 
 def link_edges(t: CrawlTables) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): stored urls with their kind, and links between them.
@@ -33,61 +31,63 @@ def link_edges(t: CrawlTables) -> tuple[DataFrame, DataFrame]:
     ok = listing.unionByName(detail).where(F.col("status") == 200)
     links = X.parse_links(ok, keep=["url"]).select(F.col("url").alias("src"), F.explode("links").alias("url"))
     edges = links.distinct().join(nodes.select("url"), "url", "left_semi")
-    return nodes, edges
+    return nodes, edges.select("src", F.col("url").alias("dst"))
+
+
+def listing_page_no(url: str, spec: SiteSpec = ATHLETE_DIRECTORY) -> Column:
+    """The page number of a listing url, null for any other url."""
+    prefix = spec.listing_url_prefix()
+    number = F.substring(F.col(url), len(prefix) + 1, 18).try_cast("long")
+    return F.when(F.concat(F.lit(prefix), number.cast("string")) == F.col(url), number)
 
 
-def reachable(nodes: DataFrame, edges: DataFrame, start: str, max_depth: int | None = None) -> DataFrame:
-    """url, depth: breadth-first distances from ``start`` over ``edges``.
+def pager_distances(nodes: DataFrame, edges: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+    """url, depth: the listing pages that "next page" links reach from page 0, and how many it takes.
 
-    One join per level, expanding only the newest level; each level is one
-    eager checkpoint in the session's shared checkpoint folder.  Edges and the
-    visited set are hash-partitioned by url with the same partition count, so
-    a level joins its frontier with the edges and anti-joins the visited set
-    without moving either: only the newly found urls (and the levels found
-    since the visited set was last rebuilt) are shuffled.  The visited set is
-    rebuilt every ``VISITED_CHECKPOINT_LEVELS`` levels, which also keeps the
-    lineage short.
+    Page n is n links away as long as every page before it links to the next
+    one, so one aggregation finds them all.  Other links may be shorter.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.select("src", F.col("url").alias("dst")).repartition(parts, "src").checkpoint()
-    base = (
-        nodes.where(F.col("url") == start)
-        .select("url", F.lit(0).alias("depth"))
-        .repartition(parts, "url")
-        .checkpoint()
-    )
-    recent = None
-    frontier = base
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        found = (
-            frontier.select(F.col("url").alias("src"))
-            .join(edges, "src")
-            .select(F.col("dst").alias("url"))
+    turns = edges.select(listing_page_no("src", spec).alias("page_no"), listing_page_no("dst", spec).alias("next_no"))
+    turns = turns.where(F.col("next_no") == F.col("page_no") + 1).select(F.lit(0).alias("listing"), "page_no")
+    unbroken = dense_prefix_length(turns, "listing", "page_no").first()
+    last = unbroken["prefix"] if unbroken else 0
+    return nodes.select("url", listing_page_no("url", spec).alias("depth")).where(F.col("depth").between(0, last))
+
+
+def shortest_distances(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """url, depth: the fewest links to every url that can be reached.
+
+    ``known`` holds the start with depth 0, and may hold other urls with the
+    length of any path to them.  Each round offers the neighbours of the urls
+    that last improved one link more, until no distance gets shorter.  Edges
+    and distances are partitioned by url alike, so a round shuffles only the
+    offers; it ends in a checkpoint, which keeps the plan short.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = checkpointed(edges.repartition(parts, "src"))
+    known = improved = checkpointed(known.select("url", F.col("depth").cast("long")).repartition(parts, "url"))
+    while not improved.isEmpty():
+        offers = (
+            improved.join(edges, improved["url"] == edges["src"])
+            .groupBy(F.col("dst").alias("url"))
+            .agg((F.min("depth") + 1).alias("offer"))
+        )
+        merged = checkpointed(
+            known.join(offers, "url", "full_outer")
+            .select("url", F.least("depth", "offer").alias("depth"), (F.col("depth").isNull() | (F.col("offer") < F.col("depth"))).alias("_new"))
             .repartition(parts, "url")
-            .distinct()
-            .join(base.select("url"), "url", "left_anti")
         )
-        if recent is not None:
-            found = found.join(recent.select("url"), "url", "left_anti")
-        nxt = found.select("url", F.lit(depth + 1).alias("depth")).checkpoint()
-        if nxt.isEmpty():
-            break
-        depth += 1
-        recent = nxt if recent is None else recent.unionByName(nxt)
-        if depth % VISITED_CHECKPOINT_LEVELS == 0:
-            base = base.unionByName(recent).repartition(parts, "url").checkpoint()
-            recent = None
-        frontier = nxt
-    return base if recent is None else base.unionByName(recent)
+        known, improved = merged.drop("_new"), merged.where("_new").drop("_new")
+    return known
 
 
 def crawl_reachable(spark: SparkSession, tables_dir: str, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """Every stored page reachable by links from listing page 0, with its link distance."""
-    t = CrawlTables(spark, tables_dir)
-    nodes, edges = link_edges(t)
-    start = spec.listing_url_prefix() + "0"
-    found = reachable(nodes, edges, start)
+    """Every stored page reachable by links from listing page 0, with its link distance.
+
+    The pager makes the listing a chain as long as the crawl; its distances
+    are known at the outset, so the number of rounds doesn't grow with it.
+    """
+    nodes, edges = link_edges(CrawlTables(spark, tables_dir))
+    edges = checkpointed(edges)
+    found = shortest_distances(edges, pager_distances(nodes, edges, spec))
     return found.join(nodes, "url").select("url", F.col("depth").cast("int").alias("depth"), "kind")

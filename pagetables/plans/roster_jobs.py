@@ -38,6 +38,15 @@ def roster(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     return E.roster_from_cards(cards(t, spec), t.key_overrides)
 
 
+def latest_listing(t: CrawlTables) -> CrawlTables:
+    """The same crawl with the listing pages of its latest successful run only.
+
+    The run's id is looked up first, so that the scan can skip other runs' pages before they are parsed.
+    """
+    latest = latest_successful_run(t.crawl_runs).first()
+    return t.with_listing_pages(t.listing_pages.where(F.col("run_id") == latest["run_id"] if latest else F.lit(False)))
+
+
 def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw card fields of every run page, one row per card in page order."""
     return cards(CrawlTables(spark, tables_dir)).select(
@@ -70,10 +79,7 @@ def athletes_per_division(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def division_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five athletes by wins per weight class in the latest successful run."""
-    t = CrawlTables(spark, tables_dir)
-    latest = latest_successful_run(t.crawl_runs)
-    records = E.athlete_records(roster(t)).join(F.broadcast(latest), "run_id")
-    return E.division_leaders(records)
+    return E.division_leaders(E.athlete_records(roster(latest_listing(CrawlTables(spark, tables_dir)))))
 
 
 def split_record(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def page_count_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
     page size still adds a spare page); null when the total is not plain
     ASCII digits.
     """
-    first = X.listing_run_pages(listing_pages, spec).where(F.col("page_no") == 0)
+    first = X.listing_run_pages(listing_pages.where(F.col("page_no") == 0), spec)
     total_text = first_token("total_text")
     counted = first.select(
         "run_id", total_text.alias("total_text"), digits_to_long(total_text).alias("_total")

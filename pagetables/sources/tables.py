@@ -93,6 +93,12 @@ class CrawlTables:
         self._cache: dict[str, DataFrame] = {}
         self._derived: dict = {}
 
+    def with_listing_pages(self, listing_pages: DataFrame) -> CrawlTables:
+        """The same tables with other listing pages; nothing derived from them is shared."""
+        other = CrawlTables(self.spark, self.tables_dir)
+        other._cache = self._cache | {"listing_pages": listing_pages}
+        return other
+
     def derived(self, key, build):
         """An intermediate built once per job from these tables (e.g. parsed pages)."""
         if key not in self._derived:
