@@ -64,3 +64,9 @@ def test_top_k_is_limited_in_each_task(spark, data_root):
     folder = str(data_root / "sf0.001")
     assert "WindowGroupLimit" in physical(R.division_leaders(spark, folder))
     assert "WindowGroupLimit" in physical(A.top_attribute_values(spark, folder))
+
+
+def test_page_and_run_filters_reach_the_scan_below_the_parse(spark, data_root):
+    t = CrawlTables(spark, str(data_root / "sf0.001"))
+    assert "EqualTo(page_no,0)" in physical(R.page_count_of(t.listing_pages))
+    assert "EqualTo(run_id," in physical(X.extract_cards(R.latest_listing(t).listing_pages))
