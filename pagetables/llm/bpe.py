@@ -13,7 +13,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,9 +25,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetables.llm.wordhash import SLICE_BYTES, text_slices, utf8_buffer
+
 #: Pieces of text between spaces whose encodings a worker keeps; beyond that it starts afresh.
 KEPT_PIECES = 1 << 19
-SLICE_CHARS = 1 << 20
 NEVER = np.int64(1) << 40
 #: Words of more characters are merged one by one, others in groups of so many.
 LONG_WORD = 40
@@ -275,15 +276,10 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def _slices(texts: list[str]) -> Iterable[list[str]]:
-    own, size = [], 0
-    for text in texts:
-        own.append(text)
-        size += len(text)
-        if size >= SLICE_CHARS:
-            yield own
-            own, size = [], 0
-    yield own
+def _slices(column: pa.Array) -> Iterator[list[str]]:
+    """The texts as strings, a slice at a time: a batch of them at once can take several times its size."""
+    for first, last in text_slices(utf8_buffer(column)[1], SLICE_BYTES):
+        yield [value or "" for value in column.slice(first, last - first).to_pylist()]
 
 
 def with_token_ids(docs: DataFrame, tokenizer_json: str, column: str = "token_ids") -> DataFrame:
@@ -297,7 +293,7 @@ def with_token_ids(docs: DataFrame, tokenizer_json: str, column: str = "token_id
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
         encoder = _encoder(rules.value)
-        parts = [encoder.encode(own) for own in _slices([value or "" for value in text.to_pylist()])]
+        parts = [encoder.encode(own) for own in _slices(text)] or [encoder.encode([])]
         ids, sizes = (np.concatenate(x) for x in zip(*parts))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids, pa.int32()))
 
@@ -310,8 +306,12 @@ def with_decoded_text(docs: DataFrame, tokenizer_json: str, ids: str = "token_id
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
-        names = _encoder(rules.value).names.take(token_ids.flatten())
+        names, flat = _encoder(rules.value).names, token_ids.flatten()
         at = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy())])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(at, pa.int32()), names), " ")
+        parts = [
+            pc.binary_join(pa.ListArray.from_arrays(pa.array(at[first : last + 1] - at[first], pa.int32()), names.take(flat[at[first] : at[last]])), " ")
+            for first, last in text_slices(at, SLICE_BYTES)
+        ]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(column, decode(ids))

@@ -2,13 +2,16 @@
 
 import hashlib
 import json
+import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pagetables.llm import bpe, decontaminate, license_scan, sharding, simhash, url_filter, warc
 from pagetables.llm.components import components
@@ -205,3 +208,17 @@ def test_cascade_is_exact_over_its_universe(spark):
     levels = url_filter.build_cascade(universe.limit(700), universe)
     keys = np.array([row.key for row in universe.collect()]).view(np.uint64)
     assert len(levels) > 1 and url_filter.in_cascade(keys, levels).sum() == 700
+
+
+def test_stored_texts_are_encoded_and_decoded_as_the_tokenizers_library_does(spark, monkeypatch):
+    file = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    library = Tokenizer.from_file(str(file))
+    texts = ["", "Plain words, again and again. " * 40, "x" * 3000, "Élan <|endoftext|> 12'S\n\tqzxv", " "] * 3
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 1000)  # several slices, some of one long text
+    rows = spark.createDataFrame([*enumerate(texts), (len(texts), None)], "doc_id long, text string").coalesce(1)
+    rules = file.read_text(encoding="utf-8")
+    got = {row.doc_id: row for row in bpe.with_decoded_text(bpe.with_token_ids(rows, rules), rules).collect()}
+    for i, text in enumerate([*texts, ""]):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert got[i].token_ids == ids
+        assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
