@@ -64,7 +64,7 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> pa.Array:
         # Runs of words that occur in the benchmark; other words and the ends of texts can't be inside a match.
         opens = known.copy()
         opens[1:] &= ~known[:-1]
-        edges = at[1:-1][at[1:-1] < n]
+        edges = at[(at > 0) & (at < n)]
         opens[edges] = known[edges]
         start = np.flatnonzero(opens)
         closes = np.zeros(n + 1, bool)
@@ -87,7 +87,7 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> pa.Array:
         opens, closes = hit.copy(), hit.copy()
         opens[1:] &= ~hit[:-1]
         closes[:-1] &= ~hit[1:]
-        opens[edges], closes[edges - 1] = hit[edges], hit[edges - 1] & (edges > 0)
+        opens[edges], closes[edges - 1] = hit[edges], hit[edges - 1]
         opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
         text = np.searchsorted(at, opens, side="right") - 1
         spans = pa.StructArray.from_arrays([pa.array(opens - at[text], pa.int32()), pa.array(closes - at[text], pa.int32())], ["first", "last"])

@@ -74,6 +74,15 @@ def test_benchmark_hits_match_a_plain_search(spark, docs, texts, monkeypatch, bl
         assert {i for a, b in spans for i in range(a, b + 1)} == hit and all(b + 1 < c for (_, b), (c, _) in zip(spans, spans[1:]))
 
 
+@pytest.mark.parametrize("before", [[None], ["", "a passage of words, then more"], [" .\n", "a passage of words", "none here", "a passage of words"]])
+def test_hits_at_the_end_of_texts_that_start_with_an_empty_one(spark, before):
+    texts = [*before, "here is a passage of words"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = decontaminate.with_benchmark_hits(rows, spark.createDataFrame([(1, "A passage of words")], "item_id long, text string"))
+    spans = {row.doc_id: [tuple(span) for span in row.benchmark_hits.removal_spans] for row in found.collect()}
+    assert spans == {i: [(own.index("passage") - 1, own.index("passage") + 2)] if "passage" in (own := words(text)) else [] for i, text in enumerate(texts)}
+
+
 def test_no_benchmark_means_no_hits(spark, docs):
     found = decontaminate.with_benchmark_hits(docs, spark.createDataFrame([], "item_id long, text string"))
     assert found.filter(F.size("benchmark_hits.removal_spans") > 0).count() == 0
