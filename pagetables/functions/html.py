@@ -14,7 +14,9 @@ scraper sees:
   holds one) or one space, except inside ``pre`` and ``textarea``;
 * text inside ``script``, ``style``, ``template``, ``rt`` and ``rp`` is not
   element text, and comments or declarations end a text node without adding
-  to it.
+  to it;
+* a marked section of an unknown kind (``<![x[...``) is a comment up to the
+  next ``>``.
 
 The functions here are plain Python over one page.  They run inside Arrow
 batch tasks (``mapInArrow``); Spark distributes the pages.
@@ -36,6 +38,8 @@ HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template", "rt", "rp"))
 PRESERVE_WHITESPACE_ELEMENTS = frozenset(("pre", "textarea"))
 # The characters that count as whitespace when collapsing blank text nodes.
 _ASCII_BLANKS = " \n\t\x0c\r"
+# Character references with more digits than Python may be set to read as a number.
+_LONG_REFERENCE = re.compile("&#([0-9]{640,})")
 
 
 class Element:
@@ -115,6 +119,12 @@ class _TreeBuilder(HTMLParser):
         if data.startswith("CDATA[") and not self.hidden:
             self.stack[-1].children.append(data[6:])
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # raised for unknown kinds, before anything is handled
+            return self.parse_bogus_comment(i)
+
     # elements -------------------------------------------------------------
     def _push(self, tag, attrs):
         self._flush()
@@ -161,15 +171,20 @@ class _TreeBuilder(HTMLParser):
         self._close(tag)
 
 
+def _shortened(reference: re.Match) -> str:
+    """The same character: eight digits without leading zeros are already beyond all characters."""
+    return "&#" + (reference[1].lstrip("0")[:8] or "0")
+
+
 def parse_html(text: str | None) -> Element:
-    """Build the element tree of one page; never raises on arbitrary text."""
+    """Build the element tree of one whole page, whatever its text.
+
+    An error isn't caught: a tree of only the page's start would pass for the page.
+    """
     builder = _TreeBuilder()
     if text:
-        try:
-            builder.feed(text)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(_LONG_REFERENCE.sub(_shortened, text))
+        builder.close()
     builder._flush()
     return builder.root
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,6 +88,22 @@ def test_last_duplicate_attribute_wins():
     assert find_first(root, "a", None).attrs["href"] == "2"
 
 
+@pytest.mark.parametrize(
+    ("odd", "text"),
+    [
+        ("<![foo[x]]>", ""),
+        ("<![ x]>", ""),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
+        ("&#" + "0" * 5000 + "65;", "A"),
+        ("&#" + "0" * 5000 + ";", "\ufffd"),
+    ],
+)
+def test_pages_are_parsed_to_the_end_past_odd_markup(odd, text):
+    """Made-up broken markup in the middle of a page."""
+    root = parse_html(f"<p>a</p><b>{odd}</b><p title='{odd}'>z</p>")
+    assert texts(root, "p") == ["a", "z"] and texts(root, "b") == [text]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=st.characters(), max_size=300))
 def test_parsing_never_raises(text):
@@ -95,7 +112,7 @@ def test_parsing_never_raises(text):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "</p>", "x", "<br>", "<!--", "-->", "&amp;", "<", ">"]), max_size=60))
+@given(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "</p>", "x", "<br>", "<!--", "-->", "&amp;", "<", ">", "<![", "<!", "[", "]", "&#", "9" * 4400]), max_size=60))
 def test_tag_soup_never_raises(parts):
     parse_html("".join(parts))
 
