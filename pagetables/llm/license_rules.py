@@ -81,8 +81,8 @@ CREATIVE_COMMONS = [
 ]
 VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-#: One of these stands in every sentence that a rule can match.
-ANCHORS = ("licen", "public domain", "rights reserved", "cc0", "cc by", "cc-by", "creative commons", "spdx", "http", "www.")
+#: One of these stands in every sentence that a rule can match. Patterns; a space stands for any white space.
+ANCHORS = ("licen", "public domain", "rights reserved", "cc0", "cc by", "cc-by", "creative commons", "spdx", "http", r"www\.")
 
 
 @dataclass(frozen=True)

@@ -142,6 +142,10 @@ def test_licences_and_base_phrases(docs, texts):
         ("// SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
         ("See https://creativecommons.org/licenses/by-sa/4.0/ for terms.", "cc-by-sa-4.0"),
         ("No terms are given.", ""),
+        ("All rights\nreserved.", "all-rights-reserved"),
+        ("It is released to the public\n  domain.", "public-domain"),
+        ("Use is free under Creative\nCommons Attribution 4.0.", "cc-by-4.0"),
+        ("Photo: CC  BY-SA 3.0", "cc-by,cc-by-sa-3.0"),
     ],
 )
 def test_licence_signatures(spark, text, labels):
