@@ -14,7 +14,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.llm.license_rules import ANCHORS, rules
+from pagetables.llm.license_rules import ANCHORS, NOTICE_GAP, rules
 
 LETTER = r"0-9A-Za-z\u0080-\x{10FFFF}"
 WORD = f"[{LETTER}]+"
@@ -45,7 +45,7 @@ def _spans(text: Column, rule: Column) -> Column:
 
 def detections(text: Column) -> Column:
     """Detections (start, stop, priority, label, weight) in a text's sentences that no other one with higher priority contains."""
-    anchor = F.lit("(?i)(?:" + "|".join(ANCHORS).replace(" ", r"\s+") + ")")
+    anchor = F.lit("(?i)(?:" + "|".join(ANCHORS).replace(" ", NOTICE_GAP) + ")")
     fields = "array<struct<label: string, keyword: string, pattern: string, priority: int, weight: double>>"
     table = F.from_json(F.lit(json.dumps([asdict(rule) | {"pattern": f"(?i){rule.pattern}"} for rule in rules()])), fields)
     sentences = F.filter(F.split(text, SENTENCE_END), lambda part: F.rlike(part, anchor))

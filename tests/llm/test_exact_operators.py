@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagetables.llm import bpe, decontaminate, license_scan, sharding, simhash, url_filter, warc
+from pagetables.llm import bpe, decontaminate, license_rules, license_scan, sharding, simhash, url_filter, warc
 from pagetables.llm.components import components
 from pagetables.llm.fmindex import FMIndex
 
@@ -146,6 +146,17 @@ def test_licences_and_base_phrases(docs, texts):
         ("It is released to the public\n  domain.", "public-domain"),
         ("Use is free under Creative\nCommons Attribution 4.0.", "cc-by-4.0"),
         ("Photo: CC  BY-SA 3.0", "cc-by,cc-by-sa-3.0"),
+        ("Redistribution and use in source and binary\n# forms, with or without modification, are permitted", "bsd"),
+        ("Neither the name of the X Group nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl-1.1"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "0bsd"),
+        ("under the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License", "gpl,gpl-2.0"),
+        ("// ... and this permission\n// notice shall be included. The above copyright notice and this permission\n// notice shall be included in all copies or substantial portions of the Software.", "mit"),
+        ("The code is GPLv3, the library LGPL.", "gpl-3.0,lgpl"),
+        ("Apache-2.0 or GPL-2.0-or-later or LGPL 2.1+", "apache-2.0,gpl-2.0,lgpl-2.1"),
+        ("A simple example of an apache helicopter; no permission is needed.", ""),
     ],
 )
 def test_licence_signatures(spark, text, labels):
@@ -153,6 +164,17 @@ def test_licence_signatures(spark, text, labels):
     assert found.labels == labels
 
 
+def test_every_licence_rule_has_its_keyword_and_an_anchor():
+    """Plain forms of the patterns: options and choices left out, first choices taken."""
+    anchor = re.compile("|".join(license_rules.ANCHORS).replace(" ", license_rules.NOTICE_GAP))
+    for label, keyword, pattern in license_rules.SHORT_NAMES + license_rules.NOTICES:
+        plain = re.sub(r"\[sc\]|\[sz\]", "s", pattern.replace("~", " ").replace(r"[\s\S]{1,200}?", "us").replace(r"\W{0,3}", "").replace(r"\S+", "x"))
+        plain = re.sub(r"\[,;:\]\?|\(\?:[^()]*(?:\([^()]*\)\??[^()]*)*\)\?|\w\?|,\?", "", plain)
+        plain = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", plain).split("|")[0].replace("\\", "")
+        found = [rule.label for rule in license_rules.rules() if rule.keyword in plain and re.search(rule.pattern, plain)]
+        assert label in found and keyword in plain and anchor.search(plain), plain
+
+
 def test_shards_move_only_into_a_new_one(spark):
     records = spark.range(20_000).withColumnRenamed("id", "key")
     placed = sharding.with_shard(sharding.with_shard(records, "key", [1, 1, 2]), "key", [1, 1, 2, 1], "grown").cache()
