@@ -56,7 +56,8 @@ def lexicon(docs: DataFrame, least_idf: float = 2.0, most_idf: float = 7.0) -> n
 def fingerprints(column: pa.Array, terms_kept: np.ndarray, least_terms: int = 4) -> np.ndarray:
     """One row of N_HASHES 32-bit hashes per text; 0 where a subset has none of its terms.
 
-    Texts with fewer than least_terms in the lexicon are hashed by all their terms.
+    Texts with fewer than least_terms in the lexicon are hashed by all their terms. If all subsets
+    miss a text, each seed's largest one takes all of its terms, so only texts without words have no hash.
     """
     parts = [np.zeros((0, N_HASHES), np.uint32)]
     for first, last, terms, at in distinct_terms(column):
@@ -75,6 +76,11 @@ def fingerprints(column: pa.Array, terms_kept: np.ndarray, least_terms: int = 4)
                 ends = np.searchsorted(own, at)
                 hashes = (sums[ends[1:]] - sums[ends[:-1]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                 out[:, seed * len(HALVINGS) + i] = np.where(ends[1:] > ends[:-1], hashes, 0)
+        missed = ~out.any(1) & (at[1:] > at[:-1])
+        terms, ends = terms[np.repeat(missed, np.diff(at))], np.cumsum(np.diff(at)[missed])
+        for seed in range(SEEDS if missed.any() else 0):
+            sums = np.cumsum(mix(seeded(terms, seed)), dtype=np.uint64)[ends - 1]
+            out[missed, seed * len(HALVINGS)] = (np.diff(sums, prepend=np.uint64(0)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         parts.append(out)
     return np.concatenate(parts)
 

@@ -72,6 +72,13 @@ def test_small_edits_change_few_hashes():
     assert imatch.likeness(prints[:1], prints[1:2])[0] > 0.8 > 0.1 > imatch.likeness(prints[:1], prints[2:])[0]
 
 
+def test_only_texts_without_words_have_no_fingerprint():
+    texts = [f"word{i}" for i in range(200)]
+    prints = imatch.fingerprints(pa.array(["", *texts, "word7", None, " .", "word0 word1"]), np.zeros(0, np.uint64))
+    assert prints.any(1).tolist() == [False, *[True] * 201, False, False, True]
+    assert len({row.tobytes() for row in prints[1:201]}) == 200 and (prints[8] == prints[201]).all()
+
+
 def test_pipeline_stages_filter_and_keep_columns(spark, data_root):
     tables = str(data_root / "sf0.01")
     docs = queries.read_table(spark, tables, "documents")
