@@ -31,9 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, most_bits=4)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group, once. Documents without an id stay.
+
+    Rows are told apart by id and text, so one id may stand on several texts.
+    """
+    key, kept = _free_name(docs), _free_name(docs) + "_"
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=4, most_bits=4).filter("not doc_id.no_id")
+    own = F.col("doc_id") == F.col("component_id")
+    marks = groups.groupBy(F.col("doc_id").alias(key), own.alias(kept)).count().filter(~F.col(kept) | (F.col("count") > 1)).select(key, kept)
+    marked = docs.withColumn(key, row).join(marks, key, "left")
+    once = marked.filter(kept).dropDuplicates([key])
+    return marked.filter(F.col(kept).isNull()).unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

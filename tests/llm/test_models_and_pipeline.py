@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from pagetables.llm import imatch, line_quality, queries, toxicity
+from pagetables.llm import imatch, line_quality, queries, stages, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +91,13 @@ def test_pipeline_stages_filter_and_keep_columns(spark, data_root):
     encoded = corpus_pipeline.run(spark, tables)
     assert encoded.count() == before
     assert encoded.filter("size(token_ids) = 0 and length(trim(text)) > 0").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts: ids that repeat, on one text and on several, and rows without an id."""
+    a, b, c = (" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "green", "blue"))
+    rows = [(1, a), (1, a), (2, a), (5, a), (5, b), (6, b), (7, c), (None, c), (None, c)]
+    docs = spark.createDataFrame([(i, text, "made up") for i, text in rows], "doc_id long, text string, source string").repartition(3)
+    found = stages.keep_one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((row.doc_id or 0, row.text) for row in found.collect()) == sorted([(1, a), (5, b), (7, c), (0, c), (0, c)])
