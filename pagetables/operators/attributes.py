@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetables.operators.common import distinct_fetches
+from pagetables.operators.common import distinct_fetches, top_ranked
 from pagetables.operators.entities import dense_positions
 from pagetables.operators.extract import inline_rows
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
@@ -280,9 +280,4 @@ def unchanged_page_skips(detail_pages: DataFrame) -> DataFrame:
 def top_attribute_values(current: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most common values per label across slugs, ties at the cut kept."""
     counts = current.groupBy("label", "value").agg(F.count_distinct("slug").alias("n_athletes"))
-    ranked = counts.withColumn(
-        "rank", F.rank().over(Window.partitionBy("label").orderBy(F.desc("n_athletes")))
-    )
-    return ranked.where(F.col("rank") <= top).select(
-        "label", "value", "n_athletes", F.col("rank").cast("int").alias("rank")
-    )
+    return top_ranked(counts, ["label"], "n_athletes", top)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,24 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
+def top_ranked(df: DataFrame, group: list[str], score: str, top: int) -> DataFrame:
+    """Rows with at most ``top`` - 1 rows of greater ``score`` in their group, and that ``rank``.
+
+    Only the distinct scores of a group are ranked, by how many rows have
+    each. The few that stay are broadcast to the rows, so rows with equal
+    scores never have to meet in one task.
+    """
+    best = Window.partitionBy(*group).orderBy(F.desc(score))
+    scores = df.groupBy(*group, score).agg(F.count(F.lit(1)).alias("_rows"))
+    scores = scores.withColumn("_place", F.dense_rank().over(best)).where(F.col("_place") <= top)
+    greater = F.sum("_rows").over(best.rowsBetween(Window.unboundedPreceding, -1))
+    ranks = scores.withColumn("rank", (F.coalesce(greater, F.lit(0)) + 1).cast("int")).where(F.col("rank") <= top)
+    keys = [*group, score]
+    ranks = ranks.select(*[F.col(c).alias(f"_top_{c}") for c in keys], "rank")
+    same = [F.col(c).eqNullSafe(F.col(f"_top_{c}")) for c in keys]
+    return df.join(F.broadcast(ranks), same).select(*df.columns, "rank")
+
+
 def distinct_fetches(df: DataFrame) -> DataFrame:
     """Drop stored copies: rows equal in ``fetch_id`` are the same fetch."""
     return df.dropDuplicates(["fetch_id"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.text import record_part, slugify
-from pagetables.operators.common import keep_latest
+from pagetables.operators.common import keep_latest, top_ranked
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
 
 CARD_FIELDS = ["img", "nick_name", "name", "weight_class", "record"]
@@ -132,15 +132,9 @@ def division_leaders(records: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` athletes by wins per weight class, ties at the cut kept.
 
     ``rank`` is 1 plus the number of athletes of the class with more wins.
-    The rank filter lets Spark keep only each class's leaders in every task
-    before the shuffle, so a crowded class never lands whole in one task.
     """
-    ranked = records.where(F.col("wins").isNotNull()).withColumn(
-        "rank", F.rank().over(Window.partitionBy("run_id", "weight_class").orderBy(F.desc("wins")))
-    )
-    return ranked.where(F.col("rank") <= top).select(
-        "run_id", "weight_class", "slug", "name", "wins", F.col("rank").cast("int").alias("rank")
-    )
+    ranked = top_ranked(records.where(F.col("wins").isNotNull()), ["run_id", "weight_class"], "wins", top)
+    return ranked.select("run_id", "weight_class", "slug", "name", "wins", "rank")
 
 
 def dedup_losers(keyed_cards: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pagetables.operators.common import top_ranked
 from pagetables.operators import extract as X
 from pagetables.plans import attribute_jobs as A
 from pagetables.plans import crawl_jobs as C
@@ -66,6 +67,16 @@ def test_top_k_is_limited_in_each_task(spark, data_root):
     assert "WindowGroupLimit" in physical(A.top_attribute_values(spark, folder))
 
 
+def test_ties_are_ranked_as_one_score(spark):
+    """What is shuffled for the ranks doesn't hold the rows' own columns."""
+    rows = spark.createDataFrame([("a", i, 1) for i in range(500)] + [("a", -1, 2), (None, 7, 3)], "g string, id long, n long")
+    ranked = top_ranked(rows, ["g"], "n", 2)
+    assert not [line for line in physical(ranked).splitlines() if "WindowGroupLimit" in line and "id#" in line]
+    assert "Exchange hashpartitioning" in physical(ranked) and "BroadcastHashJoin" in physical(ranked)
+    assert sorted((row.id, row["rank"]) for row in ranked.collect()) == [(-1, 1), (0, 2), *((i, 2) for i in range(1, 7)), (7, 1), (7, 2), *((i, 2) for i in range(8, 500))]
+    assert top_ranked(rows, ["g"], "n", 1).count() == 2
+
+
 def test_page_and_run_filters_reach_the_scan_below_the_parse(spark, data_root):
     t = CrawlTables(spark, str(data_root / "sf0.001"))
     assert "EqualTo(page_no,0)" in physical(R.page_count_of(t.listing_pages))
