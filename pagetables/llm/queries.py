@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import bpe, decontaminate, imatch, license_scan, line_quality, sharding, simhash, toxicity, url_filter, warc
-from pagetables.sources.storage import checkpoint_dir
+from pagetables.llm import bpe, decontaminate, imatch, lexical_search, license_scan, line_quality, packing, sharding, simhash, toxicity, url_filter, warc
+from pagetables.sources.storage import checkpoint_dir, checkpointed
 
 #: Scores from here on count as 1.
 DECISION = 0.3
@@ -34,9 +34,9 @@ def contaminated(found: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= found.n_words)
 
 
-def tokenizer_rules(tokenizer_dir: str | None = None) -> str:
-    """The text of the tokenizer file, from the folder given or that in TOKENIZER_DIR."""
-    return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+def tokenizer_rules(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file, from the folder given or that in TOKENIZER_DIR."""
+    return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +124,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named in every document."""
     return license_scan.with_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of at most 2048 tokens, and their places in training sequences of that length."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, tokenizer_rules(name="byte_bpe_50k.json"))
+    kept = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.with_places(checkpointed(kept))

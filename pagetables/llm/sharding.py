@@ -32,12 +32,14 @@ def with_slots(records: DataFrame, shard: str, key: str, column: str = "slot", b
     A shard is numbered in blocks of about block_rows records, each moved up by the size of those
     before it, so no task sorts a whole shard.
     """
+    free = "_" * (1 + max(map(len, records.columns)))  # names that no column has
+    block, start, row = free + "block", free + "start", free + "row"
     counted = records.agg(F.count("*"), F.approx_count_distinct(shard)).first()
     blocks = counted[0] // (block_rows * max(1, counted[1])) + 1
-    blocked = records.withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), F.col(key)), F.lit(blocks)))
-    sizes = blocked.groupBy(shard, "_block").agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy(shard).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(shard, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    order = Window.partitionBy(shard, "_block").orderBy(*(c for c in [key, *records.columns] if c != shard))
-    numbered = blocked.withColumn("_row", F.row_number().over(order) - 1)
-    return numbered.join(starts, [shard, "_block"]).withColumn(column, F.col("_start") + F.col("_row")).drop("_block", "_start", "_row")
+    blocked = records.withColumn(block, F.pmod(F.xxhash64(F.lit("block"), F.col(key)), F.lit(blocks)))
+    sizes = blocked.groupBy(shard, block).agg(F.count("*").alias(row))
+    before = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(shard, block, F.coalesce(F.sum(row).over(before), F.lit(0)).alias(start))
+    order = Window.partitionBy(shard, block).orderBy(*(c for c in [key, *records.columns] if c != shard))
+    numbered = blocked.withColumn(row, F.row_number().over(order) - 1)
+    return numbered.join(starts, [shard, block]).withColumn(column, F.col(start) + F.col(row)).drop(block, start, row)

@@ -18,6 +18,7 @@ QUERIES = {
     Q.simhash_groups: ("documents", ["doc_id", "fingerprint", "component_id"]),
     Q.document_shards: ("documents", ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]),
     Q.archived_pages: ("pages", ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]),
+    Q.packed_documents: ("documents", ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]),
     Q.url_verdicts: ("pages", ["page_id", "host", "path", "rule", "verdict"]),
 }
 
@@ -29,7 +30,8 @@ def test_one_row_for_each_row_of_the_table(spark, data_root, query):
     result = query(spark, folder)
     assert result.columns[: len(columns)] == columns
     key = columns[0]
-    assert sorted(r[0] for r in result.select(key).collect()) == sorted(r[0] for r in Q.read_table(spark, folder, table).select(key).collect())
+    rows = result.filter("piece = 0") if "piece" in result.columns else result
+    assert sorted(r[0] for r in rows.select(key).collect()) == sorted(r[0] for r in Q.read_table(spark, folder, table).select(key).collect())
 
 
 def words(text):
