@@ -2,7 +2,9 @@
 
 Only lengths matter for packing, so it is planned on their histogram: patterns of two to four
 lengths that fill a sequence exactly are repeated as often as a non-negative least-squares fit
-to the histogram says, rounded down. What is left is packed by best fit, longest first. The plan
+to the histogram says, rounded down. What is left is packed by best fit, longest first. Longer
+patterns can use up the short documents that long ones need beside them, so this is done with
+patterns of up to two, three and four lengths, and the plan with the fewest sequences counts. It
 says for each length which of its documents go where, and every document looks up its own place.
 """
 
@@ -156,13 +158,14 @@ class Plan:
     many documents: each step of best fit uses up a length or a group of equal sequences.
     """
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, most_lengths: int = 4):
         self.left = counts.astype(np.int64)
         self.placed = np.zeros_like(self.left)
         self.capacity, self.sequences = len(counts) - 1, 0
         self.runs: list[tuple[int, int, int, int]] = []
         self.open: dict[int, list[tuple[int, int]]] = defaultdict(list)  # room: groups of sequences, as first and number
         patterns = exact_patterns(counts)
+        patterns = patterns[(patterns > 0).sum(1) <= most_lengths]
         repeats = np.floor(fitted_repeats(patterns, counts)).astype(np.int64)
         for i in np.argsort(-repeats, kind="stable"):
             self._repeat(patterns[i][patterns[i] > 0], int(repeats[i]))
@@ -201,6 +204,11 @@ class Plan:
             self.open[room].append((first + times, number - times))
 
 
+def best_plan(counts: np.ndarray) -> Plan:
+    """The plan with the fewest sequences. counts[i]: documents of length i, up to the length of a sequence."""
+    return min((Plan(counts, most) for most in (2, 3, 4)), key=lambda plan: plan.sequences)
+
+
 def with_places(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """pieces (doc_id, length and more) with the sequence_id that each goes to and its offset there.
 
@@ -211,7 +219,7 @@ def with_places(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for length, rows in pieces.groupBy("length").count().collect():
         counts[length] = rows
-    runs = np.array(sorted(Plan(counts).runs), np.int64).reshape(-1, 4)
+    runs = np.array(sorted(best_plan(counts).runs), np.int64).reshape(-1, 4)
     plan = pieces.sparkSession.sparkContext.broadcast((runs[:, 0] << 48 | runs[:, 1], runs))
 
     @F.arrow_udf("sequence_id: long, offset: long")

@@ -71,7 +71,7 @@ def test_every_piece_gets_a_place_and_sequences_are_nearly_full(spark):
 def test_patterns_find_fits_that_best_fit_alone_misses():
     """Of such lengths, a sequence takes three or four, and best fit seldom picks ones that fill it."""
     lengths = np.random.default_rng(2).integers(500, 800, 50_000)
-    sequences = packing.Plan(np.bincount(lengths, minlength=2049)).sequences
+    sequences = packing.best_plan(np.bincount(lengths, minlength=2049)).sequences
     assert sequences < 0.98 * best_fit(lengths, 2048)
 
 
