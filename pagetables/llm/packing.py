@@ -35,6 +35,8 @@ LONG_WORD = 1000
 #: Patterns that are tried for each length or sum of two lengths.
 PARTNERS = 4
 FIT_STEPS = 300
+#: Pieces of one length are numbered in blocks of about so many.
+BLOCK_ROWS = 1000
 
 
 @lru_cache(maxsize=2)
@@ -231,5 +233,6 @@ def with_places(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     own = [column for column in pieces.columns if column not in ("sequence_id", "offset")]
     rank = "_" * (1 + max(map(len, own)))
-    ranked = with_slots(pieces.select(own), "length", "doc_id", rank)
+    blocks = F.get(F.lit((counts // BLOCK_ROWS + 1).tolist()), F.col("length").cast("int"))
+    ranked = with_slots(pieces.select(own), "length", "doc_id", rank, blocks=blocks)
     return ranked.withColumn(rank, place("length", rank)).select(*own, f"{rank}.*")

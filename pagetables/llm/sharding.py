@@ -26,17 +26,19 @@ def with_shard(records: DataFrame, key: str, weights: Sequence[float], column: s
     return records.withColumn(column, F.greatest(*lots).shard if len(lots) > 1 else F.lit(0))
 
 
-def with_slots(records: DataFrame, shard: str, key: str, column: str = "slot", block_rows: int = 10_000) -> DataFrame:
+def with_slots(records: DataFrame, shard: str, key: str, column: str = "slot", block_rows: int = 10_000, blocks: Column | None = None) -> DataFrame:
     """records numbered from 0 within each shard, without gaps.
 
     A shard is numbered in blocks of about block_rows records, each moved up by the size of those
-    before it, so no task sorts a whole shard.
+    before it, so no task sorts a whole shard. Where shards differ much in size, blocks gives the
+    number of blocks for each record's shard.
     """
     free = "_" * (1 + max(map(len, records.columns)))  # names that no column has
     block, start, row = free + "block", free + "start", free + "row"
-    counted = records.agg(F.count("*"), F.approx_count_distinct(shard)).first()
-    blocks = counted[0] // (block_rows * max(1, counted[1])) + 1
-    blocked = records.withColumn(block, F.pmod(F.xxhash64(F.lit("block"), F.col(key)), F.lit(blocks)))
+    if blocks is None:
+        counted = records.agg(F.count("*"), F.approx_count_distinct(shard)).first()
+        blocks = F.lit(counted[0] // (block_rows * max(1, counted[1])) + 1)
+    blocked = records.withColumn(block, F.pmod(F.xxhash64(F.lit("block"), F.col(key)), blocks))
     sizes = blocked.groupBy(shard, block).agg(F.count("*").alias(row))
     before = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(shard, block, F.coalesce(F.sum(row).over(before), F.lit(0)).alias(start))
