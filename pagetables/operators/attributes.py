@@ -56,9 +56,9 @@ def lookup_pages(urls: DataFrame, detail_pages: DataFrame) -> DataFrame:
 
 def roster_attributes(lookup: DataFrame, attributes: DataFrame) -> DataFrame:
     """Roster rows with the ``attributes`` array of their run detail page (null if none)."""
-    pages = attributes.select("fetch_id", "attributes")
+    pages = attributes.select("run_id", "fetch_id", "attributes")
     without = lookup.where(F.col("fetch_id").isNull())  # kept out of the join: they would all meet in one task
-    found = lookup.where(F.col("fetch_id").isNotNull()).join(pages, "fetch_id", "left")
+    found = lookup.where(F.col("fetch_id").isNotNull()).join(pages, ["run_id", "fetch_id"], "left")
     return found.unionByName(without, allowMissingColumns=True)
 
 

@@ -40,9 +40,31 @@ def top_ranked(df: DataFrame, group: list[str], score: str, top: int) -> DataFra
     return df.join(F.broadcast(ranks), same).select(*df.columns, "rank")
 
 
+#: Numbers made from one row at a time. The square of it is the longest range.
+RANGE_BLOCK = 1 << 20
+
+
+def exploded_range(df: DataFrame, count: str, name: str) -> DataFrame:
+    """One row per number 0 to ``count`` - 1 of each row, as ``name``, with its other columns.
+
+    Ranges are made block by block, so no row ever holds a long one whole. A
+    null count gives no rows, nor does one beyond 2^40: nothing that is
+    counted here is so large, so it is a misread number.
+    """
+    others = [c for c in df.columns if c != count]
+    last = F.col(count) - 1
+    some = df.where((F.col(count) > 0) & (F.col(count) <= RANGE_BLOCK**2))
+    blocks = some.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / RANGE_BLOCK))).alias("_block"))
+    start = F.col("_block") * RANGE_BLOCK
+    return blocks.repartition("_block", *others).select(*others, F.explode(F.sequence(start, F.least(start + RANGE_BLOCK - 1, last))).alias(name))
+
+
 def distinct_fetches(df: DataFrame) -> DataFrame:
-    """Drop stored copies: rows equal in ``fetch_id`` are the same fetch."""
-    return df.dropDuplicates(["fetch_id"])
+    """Drop stored copies: rows equal in ``fetch_id`` are the same fetch.
+
+    A page that one run took over from another counts for both.
+    """
+    return df.dropDuplicates([c for c in ("fetch_id", "run_id") if c in df.columns])
 
 
 def slug_of_detail_url(url: Column, marker: str = "/athlete/") -> Column:

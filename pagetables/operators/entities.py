@@ -87,12 +87,15 @@ def dense_positions(
     )
 
 
+def with_row_index(roster: DataFrame) -> DataFrame:
+    """Roster rows with row_index: their number from 0 in listing order per run."""
+    bucketed = roster.withColumn("_bucket", F.floor(F.col("page_no") / NUMBERING_BUCKET_PAGES))
+    return dense_positions(bucketed, "run_id", ["page_no", "card_pos"], "_bucket").drop("_bucket")
+
+
 def renumber_rows(roster: DataFrame) -> DataFrame:
     """run_id, slug, row_index: roster rows numbered from 0 in listing order per run."""
-    bucketed = roster.withColumn("_bucket", F.floor(F.col("page_no") / NUMBERING_BUCKET_PAGES))
-    return dense_positions(bucketed, "run_id", ["page_no", "card_pos"], "_bucket").select(
-        "run_id", "slug", "row_index"
-    )
+    return with_row_index(roster).select("run_id", "slug", "row_index")
 
 
 def split_record(roster: DataFrame, record_col: str = "record") -> DataFrame:

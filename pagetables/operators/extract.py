@@ -182,10 +182,9 @@ def extract_cards(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
     return cards_of_pages(listing_run_pages(listing_pages, spec), spec)
 
 
-def listing_totals(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+def listing_totals(run_pages: DataFrame) -> DataFrame:
     """The advertised total of every run page, raw and as a number, with its card count."""
-    pages = listing_run_pages(listing_pages, spec)
-    return pages.select(
+    return run_pages.select(
         "run_id",
         "page_no",
         F.col("total_text").alias("raw_text"),

@@ -1,7 +1,7 @@
 """Attribute jobs over a stored crawl: sections, pairs, merged records, wide tables.
 
-Detail pages are parsed once per job; sections, pairs and merged attribute
-records are then projections of the parsed arrays.  The wide tables need the
+Sections, pairs and merged attribute records are projections of the stored
+parse of each page.  The wide tables need the
 label list (one small action); every other job is a single lazy plan.
 """
 
@@ -14,10 +14,10 @@ from pagetables.operators import attributes as A
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.common import keep_latest
+from pagetables.plans.parse_jobs import page_sections
 from pagetables.plans.roster_jobs import latest_listing, roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.operators.monitoring import truncated
-from pagetables.sources.storage import VersionedTable, checkpointed, output_path
+from pagetables.sources.storage import VersionedTable, checkpointed, output_path, written
 from pagetables.sources.tables import CrawlTables
 
 
@@ -26,11 +26,6 @@ def reusable(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def page_sections(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """Every good detail fetch's parsed sections, parsed once per job and checkpointed."""
-    return t.derived(("sections", spec), lambda: checkpointed(X.detail_page_sections(t.detail_pages, spec)))
-
-
 def page_attributes(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """fetch_id, run_id, url, fetched_at, slug, attributes for every good detail fetch."""
     return X.page_attributes(page_sections(t, spec), spec).drop("sections")
@@ -110,6 +105,25 @@ def pivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pivot_attributes(attrs, columns, ["fetch_id", "run_id", "slug"])
 
 
+def label_columns(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> list[tuple[str, str]]:
+    """(label, column) for every label seen on any page: one name per label, in all tables."""
+    return t.derived(("columns", spec), lambda: A.attribute_columns(page_attributes(t, spec), spec))
+
+
+def joined_rows(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+    """Each run's roster rows with their row_index and their run detail page's attributes (null without a page).
+
+    Kept by run, so that a run's export reads only its own rows.
+    """
+
+    def build() -> DataFrame:
+        r = written(E.with_row_index(roster(t, spec)))
+        lookup = A.lookup_pages(E.detail_urls(r, spec), t.detail_pages).select("run_id", "slug", "fetch_id")
+        return written(A.roster_attributes(r.join(lookup, ["run_id", "slug"]), page_attributes(t, spec)), partition_by=["run_id"])
+
+    return t.derived(("joined", spec), build)
+
+
 def wide_attributes(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """run_id, slug + one column per label: each roster athlete's run detail record.
 
@@ -117,14 +131,10 @@ def wide_attributes(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataF
     Columns are the labels seen on the run detail pages, named as the
     curated table names them.
     """
-    r, lookup = run_lookup(t, spec)
-    attrs = page_attributes(t, spec)
-    joined = reusable(A.roster_attributes(lookup.select("run_id", "slug", "fetch_id"), attrs))
-    present = joined.where(F.col("attributes").isNotNull())
-    columns = A.attribute_columns(present, spec)
-    filled = joined.withColumn(
-        "attributes", F.coalesce("attributes", F.array().cast("array<struct<label:string,value:string>>"))
-    )
+    joined = joined_rows(t, spec)
+    seen = {row[0] for row in joined.select(F.explode("attributes.label")).distinct().collect()}
+    columns = [(label, name) for label, name in label_columns(t, spec) if label in seen]
+    filled = joined.withColumn("attributes", F.coalesce("attributes", F.array().cast("array<struct<label:string,value:string>>")))
     return A.pivot_attributes(filled, columns, ["run_id", "slug"])
 
 
@@ -133,8 +143,12 @@ def build_attributes(spark: SparkSession, tables_dir: str, out: str | None = Non
 
     Stored partitioned by run; each rebuild is a new committed version.
     """
-    out = out or output_path(spark, tables_dir, "attributes")
-    return VersionedTable(spark, out).commit(wide_attributes(CrawlTables(spark, tables_dir)), partition_by=["run_id"])
+    return build_attributes_of(CrawlTables(spark, tables_dir), out)
+
+
+def build_attributes_of(t: CrawlTables, out: str | None = None) -> DataFrame:
+    out = out or output_path(t.spark, t.tables_dir, "attributes")
+    return VersionedTable(t.spark, out).commit(wide_attributes(t), partition_by=["run_id"])
 
 
 def attribute_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -185,9 +199,7 @@ def attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only whole pages with attribute sections count; others neither start nor end a version.
     """
     t = CrawlTables(spark, tables_dir)
-    whole = t.detail_pages.where((F.col("status") == 200) & ~truncated()).select("fetch_id").distinct()
-    pages = X.page_attributes(page_sections(t).where(F.size("sections") > 0)).join(whole, "fetch_id", "left_semi")
-    return A.attribute_history(pages)
+    return A.attribute_history(X.page_attributes(page_sections(t).where(~F.col("truncated") & (F.size("sections") > 0))))
 
 
 def extraction_yield(spark: SparkSession, tables_dir: str) -> DataFrame:

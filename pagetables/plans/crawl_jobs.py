@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.text import digits_to_long, first_token
 from pagetables.operators import entities as E
-from pagetables.operators import extract as X
 from pagetables.operators import monitoring as M
 from pagetables.operators.attributes import fetch_meta
 from pagetables.operators.common import distinct_fetches
 from pagetables.operators.runs import SUCCESS
-from pagetables.plans.roster_jobs import paginate_urls_of, roster, run_pages
+from pagetables.plans.parse_jobs import parsed, run_pages
+from pagetables.plans.roster_jobs import listing_frontier, roster
 from pagetables.site import ATHLETE_DIRECTORY
 from pagetables.sources.storage import VersionedTable, output_path
 from pagetables.sources.tables import CrawlTables
@@ -144,7 +144,7 @@ def open_work_of(t: CrawlTables, spec=ATHLETE_DIRECTORY) -> DataFrame:
         "run_id", "url", "kind", F.lit("failed").alias("reason"), "attempts"
     )
     listing_missing = (
-        paginate_urls_of(t.listing_pages, spec)
+        listing_frontier(t, spec)
         .join(unfinished, "run_id")
         .where(~F.col("stored"))
         .select("run_id", "url", F.lit("listing").alias("kind"), F.lit("not_requested").alias("reason"),
@@ -163,18 +163,15 @@ def open_work_of(t: CrawlTables, spec=ATHLETE_DIRECTORY) -> DataFrame:
 def validate_listing_pages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every listing fetch with its problems; unfit ones are written to a quarantine table."""
     t = CrawlTables(spark, tables_dir)
-    ok = t.listing_pages.where(F.col("status") == 200).select(
-        "fetch_id", M.truncated().alias("_truncated"), "html"
-    )
-    parsed = X.parse_listing_pages(ok, keep=["fetch_id", "_truncated"]).select(
+    flags = parsed(t, "listing_pages").select(
         "fetch_id",
-        "_truncated",
+        F.col("truncated").alias("_truncated"),
         F.col("total_text").isNull().alias("_no_total"),
         (F.col("total_text").isNotNull() & digits_to_long(first_token("total_text")).isNull()).alias("_bad_total"),
         (F.size("cards") == 0).alias("_no_cards"),
     )
     meta = distinct_fetches(t.listing_pages.select("fetch_id", "run_id", "page_no", "status"))
-    joined = meta.join(distinct_fetches(parsed), "fetch_id", "left")
+    joined = meta.join(flags, "fetch_id", "left")
     problems = F.array_compact(
         F.array(
             F.when(F.col("status").isNull(), F.lit("transport_error")),
@@ -196,18 +193,14 @@ def validate_listing_pages(spark: SparkSession, tables_dir: str, out: str | None
 def validate_detail_pages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every detail fetch with its problems; unfit ones are written to a quarantine table."""
     t = CrawlTables(spark, tables_dir)
-    ok = t.detail_pages.where(F.col("status") == 200).select(
-        "fetch_id", M.truncated().alias("_truncated"), "html"
-    )
-    parsed = X.parse_detail_pages(ok, keep=["fetch_id", "_truncated"])
-    flags = parsed.select(
+    flags = parsed(t, "detail_pages").select(
         "fetch_id",
-        "_truncated",
+        F.col("truncated").alias("_truncated"),
         (F.size("sections") == 0).alias("_no_sections"),
         F.exists("sections", lambda e: F.size(e["labels"]) == 0).alias("_voided"),
     )
     meta = distinct_fetches(t.detail_pages.select("fetch_id", "run_id", "url", "status"))
-    joined = meta.join(distinct_fetches(flags), "fetch_id", "left")
+    joined = meta.join(flags, "fetch_id", "left")
     problems = F.array_compact(
         F.array(
             F.when(F.col("status").isNull(), F.lit("transport_error")),

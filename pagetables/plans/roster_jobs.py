@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 from pagetables.functions.text import digits_to_long, first_token
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
+from pagetables.operators.common import exploded_range
 from pagetables.operators.runs import latest_successful_run
+from pagetables.plans.parse_jobs import run_pages
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import VersionedTable, checkpointed, output_path
+from pagetables.sources.storage import VersionedTable, output_path
 from pagetables.sources.tables import CrawlTables
 
 
-def run_pages(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """Each run's parsed listing pages, parsed once per job and checkpointed."""
-    return t.derived(("run_pages", spec), lambda: checkpointed(X.listing_run_pages(t.listing_pages, spec)))
-
-
 def cards(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     return X.cards_of_pages(run_pages(t, spec), spec)
 
@@ -35,16 +32,16 @@ def keyed_cards(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame
 
 def roster(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """The roster of every run, with page_no, card_pos and listing_fetch_id of the kept card."""
-    return E.roster_from_cards(cards(t, spec), t.key_overrides)
+    return t.derived(("roster", spec), lambda: E.roster_from_cards(cards(t, spec), t.key_overrides))
 
 
 def latest_listing(t: CrawlTables) -> CrawlTables:
     """The same crawl with the listing pages of its latest successful run only.
 
-    The run's id is looked up first, so that the scan can skip other runs' pages before they are parsed.
+    The run's id is looked up first, so that scans can skip other runs' pages.
     """
     latest = latest_successful_run(t.crawl_runs).first()
-    return t.with_listing_pages(t.listing_pages.where(F.col("run_id") == latest["run_id"] if latest else F.lit(False)))
+    return t.of_run(latest["run_id"] if latest else None)
 
 
 def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +58,14 @@ def build_roster(spark: SparkSession, tables_dir: str, out: str | None = None) -
     (partitioned by run), which replaces the previous one whole: a rerun after
     a stop gives the same rows and never appends.
     """
-    out = out or output_path(spark, tables_dir, "roster")
-    rows = roster(CrawlTables(spark, tables_dir))
-    stored = VersionedTable(spark, out).commit(rows, partition_by=["run_id"])
+    return build_roster_of(CrawlTables(spark, tables_dir), out)
+
+
+def build_roster_of(t: CrawlTables, out: str | None = None) -> DataFrame:
+    """As build_roster; what is built from ``t`` after it reads the stored roster."""
+    out = out or output_path(t.spark, t.tables_dir, "roster")
+    stored = VersionedTable(t.spark, out).commit(roster(t), partition_by=["run_id"])
+    t.keep(("roster", ATHLETE_DIRECTORY), stored)
     return stored.select(*E.ROSTER_COLUMNS)
 
 
@@ -134,17 +136,17 @@ def quarantine_cards(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 def listing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The advertised athlete total of every run page, raw and as a number."""
-    return X.listing_totals(CrawlTables(spark, tables_dir).listing_pages)
+    return X.listing_totals(run_pages(CrawlTables(spark, tables_dir)))
 
 
-def page_count_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+def page_counts(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     """run_id, total_text, n_pages from each run's first listing page.
 
     ``n_pages`` is the total div page size plus one (a total divisible by the
     page size still adds a spare page); null when the total is not plain
     ASCII digits.
     """
-    first = X.listing_run_pages(listing_pages.where(F.col("page_no") == 0), spec)
+    first = run_pages(t, spec).where(F.col("page_no") == 0)
     total_text = first_token("total_text")
     counted = first.select(
         "run_id", total_text.alias("total_text"), digits_to_long(total_text).alias("_total")
@@ -157,16 +159,15 @@ def page_count_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY)
 
 def page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Athlete total on each run's first listing page, and the listing pages to request."""
-    return page_count_of(CrawlTables(spark, tables_dir).listing_pages)
+    return page_counts(CrawlTables(spark, tables_dir))
 
 
-def paginate_urls_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """run_id, page_no, url, stored: the listing frontier of each run."""
-    counts = page_count_of(listing_pages, spec).where(F.col("n_pages").isNotNull())
-    frontier = counts.select(
-        "run_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_pages") - 1)).alias("page_no")
-    ).withColumn("url", F.concat(F.lit(spec.listing_url_prefix()), F.col("page_no").cast("string")))
-    requested = listing_pages.select("run_id", "url").distinct().withColumn("stored", F.lit(True))
+def listing_frontier(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
+    """run_id, page_no, url, stored: the listing pages each run must request."""
+    frontier = exploded_range(page_counts(t, spec).select("run_id", "n_pages"), "n_pages", "page_no").withColumn(
+        "url", F.concat(F.lit(spec.listing_url_prefix()), F.col("page_no").cast("string"))
+    )
+    requested = t.listing_pages.select("run_id", "url").distinct().withColumn("stored", F.lit(True))
     return frontier.join(requested, ["run_id", "url"], "left").select(
         "run_id", "page_no", "url", F.coalesce("stored", F.lit(False)).alias("stored")
     )
@@ -174,7 +175,7 @@ def paginate_urls_of(listing_pages: DataFrame, spec: SiteSpec = ATHLETE_DIRECTOR
 
 def paginate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing URLs each run must request, one per page number from 0."""
-    return paginate_urls_of(CrawlTables(spark, tables_dir).listing_pages)
+    return listing_frontier(CrawlTables(spark, tables_dir))
 
 
 def discover_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +187,7 @@ def discover_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages are 0 up to that gap.
     """
     t = CrawlTables(spark, tables_dir)
-    pages = X.listing_run_pages(t.listing_pages).select(
+    pages = run_pages(t).select(
         "run_id", "page_no", F.size("cards").cast("long").alias("n_cards")
     )
     full = pages.where(F.col("n_cards") > 0)
@@ -197,9 +198,7 @@ def discover_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = runs.join(consecutive, "run_id", "left").select(
         "run_id", F.coalesce("prefix", F.lit(0)).alias("stop_page")
     )
-    reached = stop.select(
-        "run_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("stop_page"))).alias("page_no")
-    )
+    reached = exploded_range(stop.withColumn("n_reached", F.col("stop_page") + 1), "n_reached", "page_no")
     return reached.join(pages, ["run_id", "page_no"], "left").select(
         "run_id",
         "page_no",

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+# Urls whose pages a task holds before it passes them on.
+PASSED_ON = 64
 
 
 class HttpTransport:
@@ -68,7 +70,7 @@ def _attempts(row: dict, transport, retries: int, backoff_s: float):
 def fetch_batches(batches, keep, transport, threads: int, retries: int, backoff_s: float):
     """Arrow batch function: fetch every row's url with ``threads`` threads."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for batch in batches:
+        for batch in (part.slice(start, PASSED_ON) for part in batches for start in range(0, part.num_rows, PASSED_ON)):
             rows = batch.to_pylist()
             results = list(pool.map(lambda r: _attempts(r, transport, retries, backoff_s), rows))
             cols = {name: [] for name in keep}

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,16 +103,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class VersionedTable:
-    """A stored table that is replaced by writing a new version beside the old.
+def written(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` into a new folder of the checkpoint directory and read it back.
 
-    Each rebuild or merge writes ``version=N`` (N one past any folder already
-    there, complete or not) and commits it with a ``_COMMITTED`` marker once
-    every file is written; readers take the newest committed version.  So no
-    plan overwrites the files it reads, a stopped write leaves the current
-    version intact, and nothing is ever deleted.  Old versions are kept; a
-    retention job may remove them.
+    Cuts lineage like a checkpoint, but Spark then knows the table's size: it
+    broadcasts it in a join only if it is small, and can split skewed keys.
     """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid4().hex}"
+    sink_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*(F.col(f"`{name}`") for name in df.columns))
+
+
+class _StoredTable:
+    """A folder whose subfolders count once a marker in them says that all their files are written."""
 
     MARKER = "_COMMITTED"
 
@@ -124,6 +129,46 @@ class VersionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root, root.getFileSystem(conf), jvm
 
+    def complete(self, folder: str) -> None:
+        _, fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), False).close()
+
+
+class GrowingTable(_StoredTable):
+    """A stored table that only grows, by parts that are each committed once all their files are written.
+
+    A stopped job keeps the parts it has committed, and jobs that add at the same time don't meet.
+    """
+
+    def parts(self) -> list[str]:
+        root, fs, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("part=")]
+        return sorted(path.toString() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, self.MARKER)))
+
+    def add(self, df: DataFrame) -> None:
+        folder = f"{self.path}/part={uuid4().hex}"
+        sink_parquet(df, folder)
+        self.complete(folder)
+
+    def read(self, schema) -> DataFrame:
+        """All committed parts; an empty table if there are none."""
+        parts = self.parts()
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
+
+class VersionedTable(_StoredTable):
+    """A stored table that is replaced by writing a new version beside the old.
+
+    Each rebuild or merge claims a number, writes ``version=N`` and commits it
+    with a ``_COMMITTED`` marker once every file is written; readers take the
+    newest committed version.  So no plan overwrites the files it reads, builds
+    at the same time never share a folder, a stopped write leaves the current
+    version intact, and nothing is ever deleted.  Old versions are kept; a
+    retention job may remove them.
+    """
+
     def current_version(self, complete_only: bool = True) -> int | None:
         root, fs, jvm = self._fs()
         if not fs.exists(root):
@@ -148,13 +193,18 @@ class VersionedTable:
         return None if version is None else f"{self.path}/version={version}"
 
     def begin(self) -> str:
-        """The folder of a new version; write into it, then ``complete`` it."""
+        """The folder of a new version, claimed for this build alone; write into it, then ``complete`` it."""
+        root, fs, jvm = self._fs()
         version = self.current_version(complete_only=False)
-        return f"{self.path}/version={0 if version is None else version + 1}"
-
-    def complete(self, version_path: str) -> None:
-        _, fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(version_path, self.MARKER), False).close()
+        version = 0 if version is None else version + 1
+        while True:
+            try:  # fails if the file is there, so only one build gets the number
+                fs.create(jvm.org.apache.hadoop.fs.Path(root, f"_CLAIMED-{version}"), False).close()
+                return f"{self.path}/version={version}"
+            except Py4JJavaError as taken:
+                if "AlreadyExists" not in taken.java_exception.getClass().getName() and "already exists" not in str(taken.java_exception):
+                    raise
+                version += 1
 
     def read(self, schema=None) -> DataFrame | None:
         path = self.current_path()

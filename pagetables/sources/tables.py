@@ -15,9 +15,10 @@ drifted schema fails loudly instead of silently changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetables.sources.storage import VersionedTable, output_path
+from pagetables.sources.storage import GrowingTable, output_path
 
 LISTING_PAGES = T.StructType(
     [
@@ -76,28 +77,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def fetched_pages(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
-    """Pages that refreshes fetched since the crawl was stored; they count as the crawl's own."""
-    return VersionedTable(spark, output_path(spark, tables_dir, f"fetched/{name}"))
+#: What a refresh records of a run: its state from some time on.
+RUN_STATES = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
 
 
 class CrawlTables:
     """The four tables of one stored crawl, read lazily on first use.
 
-    The page tables include what later refreshes fetched for the crawl's runs.
+    ``additions`` names what refreshes added since the crawl was stored: pages,
+    which count as the crawl's own, and run states, of which the last counts.
+    With ``only_run``, listing pages are those of one run.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, additions: str = "fetched", only_run: int | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.additions = additions
+        self.only_run = only_run
         self._cache: dict[str, DataFrame] = {}
         self._derived: dict = {}
 
-    def with_listing_pages(self, listing_pages: DataFrame) -> CrawlTables:
-        """The same tables with other listing pages; nothing derived from them is shared."""
-        other = CrawlTables(self.spark, self.tables_dir)
-        other._cache = self._cache | {"listing_pages": listing_pages}
-        return other
+    def of_run(self, run_id: int | None) -> CrawlTables:
+        """The same crawl with the listing pages of one run; of no run if run_id is null."""
+        return CrawlTables(self.spark, self.tables_dir, self.additions, -1 if run_id is None else run_id)
 
     def derived(self, key, build):
         """An intermediate built once per job from these tables (e.g. parsed pages)."""
@@ -105,12 +113,30 @@ class CrawlTables:
             self._derived[key] = build()
         return self._derived[key]
 
+    def keep(self, key, value) -> None:
+        """Use ``value`` for a derived intermediate from now on, e.g. once it is stored."""
+        self._derived[key] = value
+
+    def added(self, name: str) -> GrowingTable:
+        """What refreshes added to a table."""
+        return GrowingTable(self.spark, output_path(self.spark, self.tables_dir, f"{self.additions}/{name}"))
+
+    def page_sources(self, name: str) -> dict[str, DataFrame]:
+        """The stored pages of a kind and those that refreshes added, by where what is derived from them belongs."""
+        sources = {"crawl": read_table(self.spark, self.tables_dir, name)}
+        if self.added(name).parts():
+            sources[self.additions] = self.added(name).read(SCHEMAS[name])
+        return sources
+
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            table = read_table(self.spark, self.tables_dir, name)
             if name in ("listing_pages", "detail_pages"):
-                fetched = fetched_pages(self.spark, self.tables_dir, name).read(SCHEMAS[name])
-                table = table if fetched is None else table.unionByName(fetched)
+                first, *more = self.page_sources(name).values()
+                table = first.unionByName(more[0]) if more else first
+                if name == "listing_pages" and self.only_run is not None:
+                    table = table.where(F.col("run_id") == self.only_run)
+            else:
+                table = read_table(self.spark, self.tables_dir, name)
             self._cache[name] = table
         return self._cache[name]
 
@@ -124,7 +150,14 @@ class CrawlTables:
 
     @property
     def crawl_runs(self) -> DataFrame:
-        return self._get("crawl_runs")
+        """The run log, with the states that refreshes recorded since."""
+        states = self.added("run_states")
+        runs = self._get("crawl_runs")
+        if not states.parts():
+            return runs
+        last = states.read(RUN_STATES).groupBy("run_id").agg(F.max_by(F.struct("state", "finished_at"), "finished_at").alias("_now"))
+        now = lambda name: F.coalesce(F.col("_now")[name], F.col(name)).alias(name)
+        return runs.join(last, "run_id", "left").select(*(now(c) if c in ("state", "finished_at") else c for c in runs.columns))
 
     @property
     def key_overrides(self) -> DataFrame:

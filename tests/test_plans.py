@@ -77,7 +77,7 @@ def test_ties_are_ranked_as_one_score(spark):
     assert top_ranked(rows, ["g"], "n", 1).count() == 2
 
 
-def test_page_and_run_filters_reach_the_scan_below_the_parse(spark, data_root):
+def test_page_and_run_filters_reach_the_stored_parse(spark, data_root):
     t = CrawlTables(spark, str(data_root / "sf0.001"))
-    assert "EqualTo(page_no,0)" in physical(R.page_count_of(t.listing_pages))
-    assert "EqualTo(run_id," in physical(X.extract_cards(R.latest_listing(t).listing_pages))
+    assert "EqualTo(page_no,0)" in physical(R.page_counts(t))
+    assert "EqualTo(run_id," in physical(R.cards(R.latest_listing(t)))
