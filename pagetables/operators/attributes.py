@@ -114,6 +114,12 @@ def normalized_base(label):
     return F.regexp_replace(F.translate(F.lower(c), " /", "--"), "[.]", "")
 
 
+def column_base(label, spec: SiteSpec = ATHLETE_DIRECTORY):
+    """A label's normalised base under the site's renames: its column name, unless that clashes."""
+    base = normalized_base(label)
+    return F.coalesce(*(F.when(base == old, F.lit(new)) for old, new in spec.column_renames), base)
+
+
 def assign_column_names(labels_with_base: list[tuple[str, str]], reserved, renames) -> dict:
     """Give each label a unique column name.
 
@@ -144,10 +150,8 @@ def normalize_columns(merged: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) ->
         return pd.DataFrame({"label": group["label"], "column": group["label"].map(names), "n_pages": group["n_pages"]})
 
     # Names clash only if they are equal but for trailing numbers, so each such group is named on its own.
-    base = normalized_base("label")
-    renamed = F.coalesce(*(F.when(base == old, F.lit(new)) for old, new in renames.items()), base)
     return (
-        per_label.select("label", base.alias("base"), "n_pages", F.regexp_replace(renamed, r"(-[0-9]+)+\z", "").alias("stem"))
+        per_label.select("label", normalized_base("label").alias("base"), "n_pages", F.regexp_replace(column_base("label", spec), r"(-[0-9]+)+\z", "").alias("stem"))
         .groupBy("stem")
         .applyInPandas(name_columns, "label string, column string, n_pages long")
     )

@@ -9,6 +9,8 @@ native Spark expressions over those arrays, so it needs no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,16 +242,16 @@ def _positional_pairs(entry: Column) -> Column:
     )
 
 
-def _pair_candidates(page_sections: DataFrame) -> Column:
-    """All positional pairs of a page, in precedence order, with section voiding."""
+def _pair_candidates(void_sections: bool) -> Column:
+    """All positional pairs of a page, in precedence order, without those of voided sections."""
     entries = F.col("sections")
-    usable = F.filter(entries, lambda e: ~_voided(entries, e["section"]))
+    usable = F.filter(entries, lambda e: ~_voided(entries, e["section"])) if void_sections else entries
     nonempty = F.filter(usable, lambda e: F.size(e["labels"]) > 0)
     return F.flatten(F.transform(nonempty, _positional_pairs))
 
 
-def _apply_value_rules(pair: Column, spec: SiteSpec) -> Column:
-    """The pair's kept value under its section's rule, or null when dropped."""
+def _apply_value_rules(pair: Column, spec: SiteSpec, percent: Callable[[Column], Column]) -> Column:
+    """The pair's value under its section's rule; null when a percentage can't be read."""
     value = pair["value"]
     rules = {i: s.value_rule for i, s in enumerate(spec.sections)}
     result = value
@@ -257,16 +259,22 @@ def _apply_value_rules(pair: Column, spec: SiteSpec) -> Column:
         if rule == VALUE_PERCENT:
             result = F.when(
                 (pair["section"] == number) & F.contains(value, F.lit("%")),
-                percent_two_chars(value).cast("string"),
+                percent(value).cast("string"),
             ).otherwise(result)
         elif rule == VALUE_FIRST_TOKEN:
             result = F.when(pair["section"] == number, first_token(value)).otherwise(result)
     return result
 
 
-def page_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
-    """Page rows with ``pairs``: the kept label/value pairs in precedence order."""
-    candidates = _pair_candidates(page_sections)
+def page_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY, mended: bool = False) -> DataFrame:
+    """Page rows with ``pairs``: the kept label/value pairs in precedence order.
+
+    ``mended`` leaves the site's reading rules for true ones: percentages are
+    read whole, unreadable ones stay as null, and a container without labels
+    loses only itself instead of its section.
+    """
+    candidates = _pair_candidates(void_sections=not mended)
+    percent = percent_true_value if mended else percent_two_chars
     ruled = F.transform(
         candidates,
         lambda p: F.struct(
@@ -274,10 +282,10 @@ def page_pairs(page_sections: DataFrame, spec: SiteSpec = ATHLETE_DIRECTORY) ->
             p["container_pos"].alias("container_pos"),
             p["pair_pos"].alias("pair_pos"),
             p["label"].alias("label"),
-            _apply_value_rules(p, spec).alias("value"),
+            _apply_value_rules(p, spec, percent).alias("value"),
         ),
     )
-    kept = F.filter(ruled, lambda p: (p["label"] != "") & p["value"].isNotNull())
+    kept = F.filter(ruled, lambda p: (p["label"] != "") & (F.lit(mended) | p["value"].isNotNull()))
     return page_sections.withColumn("pairs", kept)
 
 
