@@ -17,7 +17,7 @@ from pagetables.operators.common import keep_latest
 from pagetables.plans.parse_jobs import page_sections
 from pagetables.plans.roster_jobs import latest_listing, roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
-from pagetables.sources.storage import VersionedTable, checkpointed, output_path, written
+from pagetables.sources.storage import BucketedTable, VersionedTable, checkpointed, output_path, written
 from pagetables.sources.tables import CrawlTables
 
 
@@ -158,21 +158,17 @@ def attribute_upsert(spark: SparkSession, tables_dir: str, out: str | None = Non
     the attributes of whichever fetch is newest by (fetched_at, fetch_id),
     stored or incoming, whole.  Replaying older fetches changes nothing.
     """
-    table = VersionedTable(spark, out or output_path(spark, tables_dir, "attribute_current"))
-    incoming = page_attributes(CrawlTables(spark, tables_dir)).select(
-        "slug", "fetch_id", "fetched_at", "attributes"
-    )
-    merged = merge_newest_attributes(table.read(), incoming)
-    stored = table.commit(merged)
-    return current_attribute_rows(stored)
+    table = BucketedTable(spark, out or output_path(spark, tables_dir, "attribute_current"), "slug")
+    return current_attribute_rows(table.merge(newest_attributes(page_attributes(CrawlTables(spark, tables_dir))), newest_attributes))
+
+
+#: Whole attribute sets by slug, as upserts keep them.
+ATTRIBUTE_SETS = "slug string, fetch_id long, fetched_at timestamp, attributes array<struct<label: string, value: string>>"
 
 
-def merge_newest_attributes(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Per slug, the newer of the stored and the incoming attribute sets."""
-    latest = keep_latest(incoming, ["slug"], ["fetched_at", "fetch_id"])
-    if stored is not None:
-        latest = keep_latest(stored.unionByName(latest), ["slug"], ["fetched_at", "fetch_id"])
-    return latest
+def newest_attributes(pages: DataFrame) -> DataFrame:
+    """Per slug, the attribute set of the newest fetch."""
+    return keep_latest(pages.select("slug", "fetch_id", "fetched_at", "attributes"), ["slug"], ["fetched_at", "fetch_id"])
 
 
 def current_attribute_rows(stored: DataFrame) -> DataFrame:
@@ -184,8 +180,7 @@ def current_attribute_rows(stored: DataFrame) -> DataFrame:
 
 def current_attributes(t: CrawlTables) -> DataFrame:
     """The attribute rows of every slug's newest good fetch, without storing them."""
-    pages = page_attributes(t).select("slug", "fetch_id", "fetched_at", "attributes")
-    return current_attribute_rows(merge_newest_attributes(None, pages))
+    return current_attribute_rows(newest_attributes(page_attributes(t)))
 
 
 def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,17 +140,20 @@ class GrowingTable(_StoredTable):
     A stopped job keeps the parts it has committed, and jobs that add at the same time don't meet.
     """
 
-    def parts(self) -> list[str]:
+    def parts(self, name: str = "") -> list[str]:
+        """Folders of the committed parts, or of the one with this name."""
         root, fs, jvm = self._fs()
         if not fs.exists(root):
             return []
-        folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("part=")]
+        folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith(f"part={name}")]
         return sorted(path.toString() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, self.MARKER)))
 
-    def add(self, df: DataFrame) -> None:
-        folder = f"{self.path}/part={uuid4().hex}"
-        sink_parquet(df, folder)
-        self.complete(folder)
+    def add(self, df: DataFrame, name: str = "") -> None:
+        """Add a part. One with a ``name`` is added once: a repeated job finds it there and leaves it."""
+        if not name or not self.parts(f"{name}."):
+            folder = f"{self.path}/part={name}.{uuid4().hex}"
+            sink_parquet(df, folder)
+            self.complete(folder)
 
     def read(self, schema) -> DataFrame:
         """All committed parts; an empty table if there are none."""
@@ -218,3 +221,49 @@ class VersionedTable(_StoredTable):
         # Read back with the written schema: partition values would otherwise
         # be typed from folder names (a run id would come back as int).
         return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+class BucketedTable(VersionedTable):
+    """A stored table of rows by key, in buckets of keys, of which a merge rewrites only those it touches.
+
+    A version holds the buckets that it changed; a bucket's current rows are those of the newest
+    committed version that has it. A table keeps the number of buckets that it starts with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        super().__init__(spark, path)
+        root, fs, _ = self._fs()
+        found = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        kept = [int(name.split("-")[1]) for name in found if name.startswith("buckets-")]
+        self.buckets = kept[0] if kept else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.path, self.key = f"{self.path}/buckets-{self.buckets}", key
+
+    def current_buckets(self) -> dict[int, str]:
+        """Folder of each bucket's current rows."""
+        _, fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path
+        versions = [status.getPath().getParent() for status in fs.globStatus(path(f"{self.path}/version=*/{self.MARKER}")) or []]
+        found = {}
+        for version in sorted(versions, key=lambda p: int(p.getName().split("=")[1])):
+            for status in fs.listStatus(version):
+                if status.getPath().getName().startswith("bucket="):
+                    found[int(status.getPath().getName().split("=")[1])] = status.getPath().toString()
+        return found
+
+    def read_buckets(self, schema, buckets: set[int] | None = None) -> DataFrame:
+        """Current rows of some or all buckets."""
+        paths = [folder for bucket, folder in self.current_buckets().items() if buckets is None or bucket in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def merge(self, rows: DataFrame, combine) -> DataFrame:
+        """Merge ``rows`` in: ``combine(both)`` gives the rows to keep of stored and new ones of the same buckets."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows = written(rows)
+        touched = {row[0] for row in rows.select(bucket).distinct().collect()}
+        if touched:
+            version = self.begin()
+            both = self.read_buckets(rows.schema, touched).unionByName(rows)
+            kept = combine(both).select(*rows.columns, bucket.alias("bucket"))
+            sink_parquet(kept.repartition(len(touched), "bucket"), version, partition_by=["bucket"])
+            self.complete(version)
+        return self.read_buckets(rows.schema)

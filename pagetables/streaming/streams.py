@@ -2,9 +2,10 @@
 
 Each job reads a fetch table as a file stream, transforms it with the same
 operators the batch jobs use, and merges every micro-batch into a stored
-table with ``foreachBatch``.  Merges are keep-newest by an explicit order
-(never by arrival), so late rows and stored copies cannot overwrite newer
-data and a replayed micro-batch changes nothing.  Progress is checkpointed
+table with ``foreachBatch``.  Merges go by an explicit order or by what is
+stored already, never by arrival: a large table is read in several batches and
+its files needn't be in order, so late rows still count, copies change nothing
+and neither does a replayed micro-batch.  Progress is checkpointed
 in the shared store, so a restarted stream neither loses nor repeats rows.
 
 The registered functions run the stream until all stored rows are processed
@@ -13,6 +14,8 @@ The registered functions run the stream until all stored rows are processed
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,11 @@ from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.common import keep_latest, slug_of_detail_url
 from pagetables.operators.monitoring import fetch_kinds
-from pagetables.plans.attribute_jobs import current_attribute_rows, merge_newest_attributes
+from pagetables.plans.attribute_jobs import ATTRIBUTE_SETS, current_attribute_rows, newest_attributes
 from pagetables.site import ATHLETE_DIRECTORY
-from pagetables.sources.storage import VersionedTable, output_path
+from pagetables.sources.storage import BucketedTable, GrowingTable, output_path, written
 from pagetables.sources.tables import SCHEMAS, read_table, table_path
 
-# Rows may land this long after they were fetched and must still count.
-LATENESS = "72 hours"
 # New files read per micro-batch; a larger file is a batch of its own.
 TRIGGER_BYTES = 8 << 30
 
@@ -58,50 +59,41 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _new_fetches(batch: DataFrame, key: list[str], stored: DataFrame, time: str) -> DataFrame:
+    """Rows of ``batch`` whose fetch isn't ``stored`` yet, each once.
+
+    Copies of a fetch are equal, so only stored rows of the batch's range of ``time`` are read. Rows
+    that are neither copied nor stored, nearly all, pass without a shuffle of their bodies.
+    """
+    ids = written(batch.groupBy(*key).agg(F.count("*").alias("_copies"), F.min(time).alias("_time")))
+    first, last = ids.agg(F.min("_time"), F.max("_time")).first()
+    if first is None:
+        return batch
+    known = stored.where(F.col(time).between(F.lit(first), F.lit(last))).select(*key, F.lit(True).alias("_known"))
+    marks = written(ids.join(known, key, "left").where("_copies > 1 or _known").select(*key, "_known"))
+    once = batch.join(marks.where("_known is null"), key, "left_semi").dropDuplicates(key)
+    return batch.join(marks, key, "left_anti").unionByName(once)
+
+
 # dedup ---------------------------------------------------------------------------
 
 
 def stream_dedup_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail fetch stream with replayed copies removed, each fetch once.
 
-    Copies of a fetch are identical, so they share ``stored_at``; deduplication
-    state is kept only within the lateness bound on ``stored_at``.  Each
-    micro-batch is a committed version of its own folder, and a replayed
-    batch that was already committed is skipped, so the page table never
-    holds a fetch twice and nothing is overwritten.
+    A fetch is passed on if the page table doesn't hold it yet, so rows may arrive in any order and
+    at any time. Each micro-batch is a committed part of the table, named for the batch: one that
+    is replayed after it was committed changes nothing.
     """
-    table, checkpoint = _paths(spark, tables_dir, "dedup_fetches")
-    stream = (
-        read_stream(spark, tables_dir, "detail_pages")
-        .withWatermark("stored_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
-    )
+    path, checkpoint = _paths(spark, tables_dir, "dedup_fetches")
+    table, schema = GrowingTable(spark, path), SCHEMAS["detail_pages"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = VersionedTable(spark, f"{table}/batch={batch_id}")
-        if target.current_version() is None:
-            target.commit(batch)
-
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return committed_batches(spark, table, SCHEMAS["detail_pages"])
-
-
-def committed_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The committed version of every micro-batch folder under ``table``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    paths = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            if status.getPath().getName().startswith("batch="):
-                current = VersionedTable(spark, status.getPath().toString()).current_path()
-                if current is not None:
-                    paths.append(current)
-    cols = [f.name for f in schema.fields]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*cols)
+        if not table.parts(f"{batch_id}."):
+            table.add(_new_fetches(batch, ["fetch_id"], table.read(schema), "stored_at"), str(batch_id))
+
+    _run(read_stream(spark, tables_dir, "detail_pages").writeStream.foreachBatch(write), checkpoint)
+    return table.read(schema)
 
 
 # windows -------------------------------------------------------------------------
@@ -110,40 +102,32 @@ def committed_batches(spark: SparkSession, table: str, schema) -> DataFrame:
 def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch outcomes per hourly event-time window, kind and outcome.
 
-    Rows up to 72 hours late still count: the watermark on ``fetched_at``
-    keeps windows open that long and updates windows already emitted. Each
-    table has its own watermark, so the one that lags loses no rows.
-    Copies of a fetch count once.  Each micro-batch's updated windows replace
-    the stored counts of those windows.
+    Each micro-batch adds the fetches that weren't counted before, and its counts, to a window's
+    earlier ones. So late rows still count, in whatever order files arrive, copies count once, and
+    a batch that is replayed changes nothing.
     """
-    table = VersionedTable(spark, _paths(spark, tables_dir, "fetch_windows")[0])
-    checkpoint = _paths(spark, tables_dir, "fetch_windows")[1]
+    path, checkpoint = _paths(spark, tables_dir, "fetch_windows")
+    fetches, counts = GrowingTable(spark, f"{path}/fetches"), GrowingTable(spark, f"{path}/counts")
     cols = ["fetch_id", "run_id", "fetched_at", "status"]
-    listing = read_stream(spark, tables_dir, "listing_pages").withWatermark("fetched_at", LATENESS)
-    detail = read_stream(spark, tables_dir, "detail_pages").withWatermark("fetched_at", LATENESS)
-    rows = fetch_kinds(listing, detail, cols)
+    rows = fetch_kinds(*(read_stream(spark, tables_dir, name) for name in ("listing_pages", "detail_pages")), cols)
     outcome = (
         F.when(F.col("status").isNull(), F.lit("transport_error"))
         .when(F.col("status") == 200, F.lit("ok"))
         .otherwise(F.lit("http_error"))
     )
-    counts = (
-        rows.dropDuplicatesWithinWatermark(["kind", "fetch_id"])
-        .withColumn("outcome", outcome)
-        .groupBy(F.window("fetched_at", "1 hour"), "kind", "outcome")
-        .agg(F.count(F.lit(1)).alias("n_fetches"))
-        .select(F.col("window.start").alias("window_start"), "kind", "outcome", "n_fetches")
-    )
+    rows = rows.select("kind", "fetch_id", "fetched_at", outcome.alias("outcome"))
+    window = F.window("fetched_at", "1 hour").start.alias("window_start")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read()
-        merged = batch if stored is None else stored.join(
-            batch, ["window_start", "kind", "outcome"], "left_anti"
-        ).unionByName(batch)
-        table.commit(merged)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id}."
+        if not fetches.parts(name):
+            fetches.add(_new_fetches(batch, ["kind", "fetch_id"], fetches.read(rows.schema), "fetched_at"), str(batch_id))
+        new = spark.read.schema(rows.schema).parquet(*fetches.parts(name))
+        counts.add(new.groupBy(window, "kind", "outcome").agg(F.count("*").alias("n_fetches")), str(batch_id))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return table.read().select("window_start", "kind", "outcome", "n_fetches")
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
+    total = counts.read("window_start timestamp, kind string, outcome string, n_fetches long")
+    return total.groupBy("window_start", "kind", "outcome").agg(F.sum("n_fetches").alias("n_fetches"))
 
 
 # upserts -------------------------------------------------------------------------
@@ -155,29 +139,25 @@ def stream_roster_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pages are parsed inside each micro-batch, where the batch is a plain
     DataFrame that can be spread over all cores before the parse.
     """
-    table = VersionedTable(spark, _paths(spark, tables_dir, "roster_live")[0])
-    checkpoint = _paths(spark, tables_dir, "roster_live")[1]
+    path, checkpoint = _paths(spark, tables_dir, "roster_live")
+    table = BucketedTable(spark, path, "slug")
     rules = read_table(spark, tables_dir, "key_overrides")
     pages = (
         read_stream(spark, tables_dir, "listing_pages")
         .where(F.col("status") == 200)
         .select("fetch_id", "run_id", "page_no", "fetched_at", "html")
     )
-    order = ["fetched_at", "page_no", "card_pos"]
+    kept = ["slug", "run_id", "page_no", "card_pos", "fetch_id", "fetched_at", *E.CARD_FIELDS]
+    schema = "slug string, run_id long, page_no long, card_pos int, fetch_id long, fetched_at timestamp, " + ", ".join(f"{c} string" for c in E.CARD_FIELDS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = X.parse_listing_pages(batch, ATHLETE_DIRECTORY, keep=["fetch_id", "run_id", "page_no", "fetched_at"])
-        keyed = E.override_keys(_stream_cards(parsed), rules).drop("base_slug")
-        newest = keep_latest(keyed, ["slug"], order)
-        stored = table.read()
-        if stored is not None:
-            newest = keep_latest(stored.unionByName(newest), ["slug"], order)
-        table.commit(newest)
+        keyed = E.override_keys(_stream_cards(parsed), rules).select(kept)
+        newest = partial(keep_latest, keys=["slug"], order=["fetched_at", "page_no", "card_pos"])
+        table.merge(newest(keyed), newest)
 
     _run(pages.writeStream.foreachBatch(merge), checkpoint)
-    return table.read().select(
-        "slug", *E.CARD_FIELDS, "run_id", "fetch_id", "fetched_at"
-    )
+    return table.read_buckets(schema).select("slug", *E.CARD_FIELDS, "run_id", "fetch_id", "fetched_at")
 
 
 def _stream_cards(parsed: DataFrame) -> DataFrame:
@@ -200,8 +180,8 @@ def stream_attribute_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pages are parsed inside each micro-batch (spread over all cores there),
     reduced to attribute sets and merged by slug into the stored table.
     """
-    table = VersionedTable(spark, _paths(spark, tables_dir, "attributes_live")[0])
-    checkpoint = _paths(spark, tables_dir, "attributes_live")[1]
+    path, checkpoint = _paths(spark, tables_dir, "attributes_live")
+    table = BucketedTable(spark, path, "slug")
     pages = (
         read_stream(spark, tables_dir, "detail_pages")
         .where(F.col("status") == 200)
@@ -212,10 +192,7 @@ def stream_attribute_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed = X.parse_detail_pages(
             batch, ATHLETE_DIRECTORY, keep=["fetch_id", "run_id", "url", "fetched_at"]
         ).withColumn("slug", slug_of_detail_url(F.col("url"), ATHLETE_DIRECTORY.detail_path))
-        attrs = X.page_attributes(parsed, ATHLETE_DIRECTORY).select(
-            "slug", "fetch_id", "fetched_at", "attributes"
-        )
-        table.commit(merge_newest_attributes(table.read(), attrs))
+        table.merge(newest_attributes(X.page_attributes(parsed, ATHLETE_DIRECTORY)), newest_attributes)
 
     _run(pages.writeStream.foreachBatch(merge), checkpoint)
-    return current_attribute_rows(table.read())
+    return current_attribute_rows(table.read_buckets(ATTRIBUTE_SETS))

@@ -7,6 +7,7 @@ from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.monitoring import fetch_kinds
 from pagetables.plans import attribute_jobs
+from pagetables.sources.storage import BucketedTable
 from pagetables.sources.tables import CrawlTables
 from pagetables.streaming import streams
 
@@ -81,3 +82,29 @@ def test_streams_read_tables_of_many_late_files(spark, odd, tmp_path):
         one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (odd, str(tmp_path)))
         assert one == many
     assert streams.stream_dedup_fetches(spark, str(tmp_path)).count() == streams.stream_dedup_fetches(spark, odd).count()
+
+
+def test_batches_of_files_in_any_order_lose_nothing(spark, odd, tmp_path, monkeypatch):
+    """Files whose rows' times are mixed, each a batch of its own; new files after a restart as well."""
+    monkeypatch.setattr(streams, "TRIGGER_BYTES", 1)
+    folder, t = str(tmp_path), CrawlTables(spark, odd)
+    t.key_overrides.write.parquet(f"{folder}/key_overrides.parquet")
+    jobs = [streams.stream_fetch_windows, streams.stream_attribute_latest, streams.stream_roster_upsert, streams.stream_dedup_fetches]
+    for part in range(2):
+        for name in ("listing_pages", "detail_pages"):
+            rows = t._get(name).where(F.pmod(F.xxhash64("fetch_id", "stored_at"), F.lit(2)) == part)
+            rows.union(rows.limit(3)).repartition(3).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        results = [job(spark, folder) for job in jobs]
+    for job, result in zip(jobs, results):
+        assert sorted(map(str, result.collect())) == sorted(map(str, job(spark, odd).collect()))
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "b"), "k", buckets=8)
+    rows = lambda pairs: spark.createDataFrame(pairs, "k string, v long")
+    newest = lambda both: both.groupBy("k").agg(F.max("v").alias("v"))
+    table.merge(rows([(f"k{i}", i) for i in range(100)]), newest)
+    before = table.current_buckets()
+    got = BucketedTable(spark, str(tmp_path / "b"), "k", buckets=4).merge(rows([("k7", 500), ("k8", 1)]), newest)
+    assert {r.k: r.v for r in got.collect()} == {f"k{i}": 500 if i == 7 else i for i in range(100)}
+    assert 1 <= sum(before[i] != folder for i, folder in table.current_buckets().items()) <= 2
