@@ -20,6 +20,9 @@ LETTER = r"0-9A-Za-z\u0080-\x{10FFFF}"
 WORD = f"[{LETTER}]+"
 GAP = f"[^{LETTER}]+"
 SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+#: Sentences of more characters than a block and what is looked at around it are scanned block by
+#: block. No rule's own words take up more than that surrounding.
+BLOCK, AROUND = 1024, 1024
 #: Phrases that name a licence wherever their words stand next to each other, by first letter.
 PHRASES = {"g": ("gpl", "gnu general public license"), "a": ("apache", "apache license"), "c": ("cc-by", "cc by"), "m": ("mit", "mit license")}
 PHRASE = f"(?i)(?<![{LETTER}])(?:{'|'.join(words.replace(' ', GAP) for _, words in PHRASES.values())})(?![{LETTER}])"
@@ -43,22 +46,43 @@ def _spans(text: Column, rule: Column) -> Column:
     )
 
 
+def _windows(sentence: Column) -> Column:
+    """The sentence; a long one in blocks, each with what stands around it. Detections count that start from first up to last.
+
+    So the work grows with a sentence's length, not with the square of the detections in it.
+    """
+
+    def window(before: Column, own: Column, after: Column) -> Column:
+        text = F.concat(before, own, after)
+        return F.struct(text.alias("text"), F.lower(text).alias("lower"), F.length(before).alias("first"), (F.length(before) + F.length(own)).alias("last"))
+
+    def around(blocks: Column) -> Column:
+        before = lambda i: F.when(i > 0, F.right(F.get(blocks, i - 1), F.lit(AROUND))).otherwise("")
+        after = lambda i: F.coalesce(F.left(F.get(blocks, i + 1), F.lit(AROUND)), F.lit(""))
+        return F.transform(blocks, lambda block, i: window(before(i), block, after(i)))
+
+    blocks = F.regexp_extract_all(sentence, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    whole = F.array(window(F.lit(""), sentence, F.lit("")))
+    return F.when(F.length(sentence) <= BLOCK + 2 * AROUND, whole).otherwise(F.flatten(F.transform(F.array(blocks), around)))
+
+
 def detections(text: Column) -> Column:
     """Detections (start, stop, priority, label, weight) in a text's sentences that no other one with higher priority contains."""
     anchor = F.lit("(?i)(?:" + "|".join(ANCHORS).replace(" ", NOTICE_GAP) + ")")
     fields = "array<struct<label: string, keyword: string, pattern: string, priority: int, weight: double>>"
     table = F.from_json(F.lit(json.dumps([asdict(rule) | {"pattern": f"(?i){rule.pattern}"} for rule in rules()])), fields)
     sentences = F.filter(F.split(text, SENTENCE_END), lambda part: F.rlike(part, anchor))
+    windows = F.filter(F.flatten(F.transform(sentences, _windows)), lambda window: F.rlike(window["text"], anchor))
 
-    def found(sentence: Column) -> Column:
-        tried = F.filter(table, lambda rule: F.contains(sentence.lower, rule.keyword))
-        return F.flatten(F.transform(tried, lambda rule: _spans(sentence["text"], rule)))
+    def found(window: Column) -> Column:
+        tried = F.filter(table, lambda rule: F.contains(window.lower, rule.keyword))
+        return F.struct(window.first.alias("first"), window.last.alias("last"), F.flatten(F.transform(tried, lambda rule: _spans(window["text"], rule))).alias("spans"))
 
-    def outer(spans: Column) -> Column:
-        return F.filter(spans, lambda x: ~F.exists(spans, lambda y: (y.start <= x.start) & (y.stop >= x.stop) & (y.priority > x.priority)))
+    def outer(window: Column) -> Column:
+        own = F.filter(window.spans, lambda x: (x.start >= window.first) & (x.start < window.last))
+        return F.filter(own, lambda x: ~F.exists(window.spans, lambda y: (y.start <= x.start) & (y.stop >= x.stop) & (y.priority > x.priority)))
 
-    lowered = F.transform(sentences, lambda part: F.struct(part.alias("text"), F.lower(part).alias("lower")))
-    return F.when(F.rlike(text, anchor), F.flatten(F.transform(F.transform(lowered, found), outer)))
+    return F.when(F.rlike(text, anchor), F.flatten(F.transform(F.transform(windows, found), outer)))
 
 
 def with_licenses(docs: DataFrame, column: str = "licenses") -> DataFrame:
@@ -71,7 +95,8 @@ def with_licenses(docs: DataFrame, column: str = "licenses") -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = lambda part: F.regexp_count(part, F.lit(WORD))
-    names = [f"{column}_{part}" for part in ("n_words", "places", "rest", "found")]  # apart, so that each is worked out once
+    free = "_" * (1 + max(map(len, [*docs.columns, column])))  # names that no column has
+    names = [free + part for part in ("n_words", "places", "rest", "found")]  # apart, so that each is worked out once
     phrased = F.rlike(text, F.lit(PHRASE))
     scanned = docs.withColumns(
         dict(

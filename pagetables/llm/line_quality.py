@@ -204,9 +204,12 @@ def score_texts(column: pa.Array, model: LineModel) -> np.ndarray:
     return _sigmoid(_good_share(unary, lengths, np.concatenate([[0], np.cumsum(counts)]), model.moves) @ model.curve)
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> LineModel:
-    """Train on documents (doc_id, text) and judgements (doc_id, quality: 1 good, 0 bad), at most rows of them."""
-    sample = labelled_texts(docs, labels.select("doc_id", F.col("quality").alias("label")), rows).toArrow()
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 6000, longest: int = 50_000) -> LineModel:
+    """Train on documents (doc_id, text) and judgements (doc_id, quality: 1 good, 0 bad).
+
+    At most rows of them, of at most longest bytes each, are taken to the driver. All texts are scored whole.
+    """
+    sample = labelled_texts(docs, labels.select("doc_id", F.col("quality").alias("label")), rows, longest).toArrow()
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float64))
 
 

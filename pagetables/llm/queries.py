@@ -118,7 +118,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as WARC files, and list the records as read back from them."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     archives = warc.write_archives(read_table(spark, tables_dir, "pages"), checkpoint_dir(spark), date)
-    return warc.read_archives(spark, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archives(archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

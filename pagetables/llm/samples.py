@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longer texts stay out of training samples, so that rows bound a sample's size. All texts are scored whole.
-LONGEST_EXAMPLE = 50_000
 
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Columns text and label of at most rows documents, the same ones on every run.
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, longest: int) -> DataFrame:
+    """Columns text and label of at most rows documents of at most longest bytes, the same ones on every run.
 
     labels has doc_id and label. Rows with a null in either, or without a document, are left out.
     The sample's ids are at most rows, so they are broadcast to the scan of the documents.
@@ -19,7 +16,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     chosen = labels.select("doc_id", "label").dropna().distinct().orderBy(order, "doc_id", "label").limit(rows)
     return (
         docs.select("doc_id", F.col("text").alias("text"))
-        .filter(F.octet_length("text") <= LONGEST_EXAMPLE)
+        .filter(F.octet_length("text") <= longest)
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "label")
     )

@@ -15,8 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.llm.components import components
-from pagetables.sources.storage import checkpointed
+from pagetables.operators.components import components
+from pagetables.sources.storage import checkpointed, written
 
 SEED = 42
 #: Groups of up to so many fingerprints are compared by shifted arrays, larger ones by a search that skips what it has reached.
@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, most_bits: int) -> Data
     prints = checkpointed(with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = components(close_links(first.select("fingerprint"), most_bits))
-    rooted = checkpointed(first.join(groups, first.fingerprint == groups.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    # Written tables: Spark knows their sizes, and splits joins where one group or fingerprint has very many rows.
+    rooted = written(first.join(groups, first.fingerprint == groups.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    smallest = written(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
+    named = written(rooted.join(smallest, "root").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

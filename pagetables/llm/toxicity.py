@@ -113,11 +113,12 @@ class ToxicityModel:
     intercept: float
 
 
-def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, unlabelled_rows: int = 6000, steps: int = 120) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, unlabelled_rows: int = 6000, steps: int = 120, longest: int = 50_000) -> ToxicityModel:
     """Train on documents (doc_id, text) and judgements (doc_id, toxic).
 
     Of the judgements, only which documents are toxic and how common that is are used. The
-    unlabelled texts are documents taken whatever their judgement. Both samples are bounded.
+    unlabelled texts are documents taken whatever their judgement. Both samples are bounded, and
+    hold texts of at most longest bytes. All texts are scored whole.
     """
     judged = labels.filter(F.col("toxic").isNotNull())
     found = judged.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
@@ -130,7 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, unlabelled_r
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     examples = [
-        labelled_texts(docs, sample, rows).select(features("text").alias("features")).toArrow()["features"].combine_chunks()
+        labelled_texts(docs, sample, rows, longest).select(features("text").alias("features")).toArrow()["features"].combine_chunks()
         for sample, rows in ((toxic, toxic_rows), (unlabelled, unlabelled_rows))
     ]
     return ToxicityModel(*train(*examples, prior=found or 0.0, steps=steps))

@@ -112,8 +112,10 @@ def with_verdicts(pages: DataFrame, blocked: list[str], allowed: list[str]) -> D
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for rule in [*blocked, *allowed]})
     host, path = host_and_path(F.col("url"))
-    parsed = pages.withColumns({"host": host, "path": path}).withColumn("_keys", _keys(F.col("host"), F.col("path"), lengths))
-    universe = checkpointed(parsed.select(F.explode("_keys.key").alias("key")).distinct())
+    free = "_" * (1 + max(map(len, [*pages.columns, "verdict"])))  # a name that no column has
+    tried, found = free + "keys", free + "found"
+    parsed = pages.withColumns({"host": host, "path": path}).withColumn(tried, _keys(F.col("host"), F.col("path"), lengths))
+    universe = checkpointed(parsed.select(F.explode(f"{tried}.key").alias("key")).distinct())
     lists = []
     for rules in (blocked, allowed):
         listed = spark.createDataFrame([(rule,) for rule in rules], "rule string").select(F.xxhash64("rule").alias("key"))
@@ -132,5 +134,6 @@ def with_verdicts(pages: DataFrame, blocked: list[str], allowed: list[str]) -> D
         is_block[row] = block[found[first]]
         return pa.StructArray.from_arrays([pa.array(place), pa.array(is_block)], ["place", "blocked"])
 
-    rule = F.when(F.col("_found.place") > 0, F.get(F.col("_keys.rule"), F.col("_found.place") - 1))
-    return parsed.withColumn("_found", decide(F.col("_keys.key"))).withColumns({"rule": rule, "verdict": F.when(F.col("_found.blocked"), "block").otherwise("allow")}).drop("_keys", "_found")
+    rule = F.when(F.col(f"{found}.place") > 0, F.get(F.col(f"{tried}.rule"), F.col(f"{found}.place") - 1))
+    decided = parsed.withColumn(found, decide(F.col(f"{tried}.key")))
+    return decided.withColumns({"rule": rule, "verdict": F.when(F.col(f"{found}.blocked"), "block").otherwise("allow")}).drop(tried, found)

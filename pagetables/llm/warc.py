@@ -12,10 +12,10 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.sources.storage import checkpointed
+from pagetables.sources.storage import checkpointed, written
 
 ARCHIVE_BYTES = 32 << 20
 CHUNK_BYTES = 1 << 16
@@ -57,7 +57,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_shared_bytes:
     pages = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     shared = pages.filter(F.octet_length("html") >= least_shared_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
     refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    records = pages.join(shared.filter("pages > 1").drop("pages"), "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    shared = written(shared.filter("pages > 1").drop("pages"))  # of known size, so that one digest on very many pages doesn't fill one task
+    records = pages.join(shared, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
     target = f"{folder.rstrip('/')}/warc-{uuid4().hex}"
     filesystem, path = FileSystem.from_uri(_uri(target))
     filesystem.create_dir(path, recursive=True)
@@ -114,25 +115,28 @@ def _number(urn: str | None) -> int | None:
     return int(digits) if digits else None
 
 
-def read_archives(spark: SparkSession, paths: DataFrame, payloads: bool = True) -> DataFrame:
+def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives that paths lists, in file order within each.
 
     payload_bytes and payload_digest are those of the full payload, for revisits as well; payload
-    is null for these, or if payloads is false. A stored payload that doesn't match its digest,
+    is null for these, or if payloads is false. Each task opens its archives by itself. A stored payload that doesn't match its digest,
     or a broken frame, is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive in batch.column(0):
+            for archive in batch.column(0).to_pylist():
+                files, path = FileSystem.from_uri(_uri(archive))
                 rows, size = [], 0
-                for data in members(memoryview(archive.as_buffer())):
+                with files.open_input_file(path) as stored:
+                    content = stored.read_buffer()
+                for data in members(memoryview(content)):
                     fields, http, payload = parse(data)
-                    stored, digest = fields["warc-type"] == "response", fields["warc-payload-digest"].removeprefix("sha256:")
-                    if stored and hashlib.sha256(payload).hexdigest() != digest:
+                    is_response, digest = fields["warc-type"] == "response", fields["warc-payload-digest"].removeprefix("sha256:")
+                    if is_response and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"the payload of {fields['warc-record-id']} doesn't match its digest")
                     length = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-                    rows.append((_number(fields["warc-record-id"]), fields["warc-target-uri"], fields["warc-type"], length, digest, _number(fields.get("warc-refers-to")), payload if stored and payloads else None))
+                    rows.append((_number(fields["warc-record-id"]), fields["warc-target-uri"], fields["warc-type"], length, digest, _number(fields.get("warc-refers-to")), payload if is_response and payloads else None))
                     size += len(payload)
                     if size > ARCHIVE_BYTES:
                         yield batch_of(rows)
@@ -145,7 +149,4 @@ def read_archives(spark: SparkSession, paths: DataFrame, payloads: bool = True)
 
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    found = [row.path for row in paths.collect()]  # one short line per archive
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.format("binaryFile").load(found).select("content").mapInArrow(read, schema)
+    return paths.select("path").mapInArrow(read, schema)

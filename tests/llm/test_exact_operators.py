@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pagetables.operators.components import components
 from pagetables.llm import bpe, decontaminate, license_rules, license_scan, sharding, simhash, url_filter, warc
-from pagetables.llm.components import components
 from pagetables.llm.fmindex import FMIndex
 
 WORDS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -212,7 +212,7 @@ def test_archives_round_trip(spark, tmp_path):
     long, short = "<p>é</p>" * 40, "<p>"
     rows = [(7, "http://a.test/ x", long), (3, "http://b.test/", long), (9, None, long), (4, "u", short), (5, "v", short), (6, "w", None), (8, "y", "z" * 300_000)]
     archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path), "2026-01-01T00:00:00Z")
-    found = {row.page_id: row for row in warc.read_archives(spark, archives).collect()}
+    found = {row.page_id: row for row in warc.read_archives(archives).collect()}
     assert {i: (row.record_type, row.refers_to) for i, row in found.items()} == {i: ("revisit", 3) if i in (7, 9) else ("response", None) for i, _, _ in rows}
     for page_id, _, html in rows:
         payload = (html or "").encode()
