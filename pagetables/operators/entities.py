@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagetables.functions.text import record_part, slugify
 from pagetables.operators.common import keep_latest, top_ranked
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
+from pagetables.sources.storage import written
 
 CARD_FIELDS = ["img", "nick_name", "name", "weight_class", "record"]
 ROSTER_COLUMNS = ["run_id", "slug", *CARD_FIELDS]
@@ -141,13 +142,19 @@ def division_leaders(records: DataFrame, top: int = 5) -> DataFrame:
 
 
 def dedup_losers(keyed_cards: DataFrame) -> DataFrame:
-    """Cards that keep-last deduplication discards, with the winner's position."""
-    kept = dedup_keep_last(keyed_cards).select(
-        "run_id",
-        "slug",
-        F.col("page_no").alias("kept_page_no"),
-        F.col("card_pos").alias("kept_card_pos"),
-        *[F.col(c).alias(f"kept_{c}") for c in CARD_FIELDS],
+    """Cards that keep-last deduplication discards, with the winner's position.
+
+    The winners are written first, so that Spark can split the join where very
+    many cards have one slug (such as those without a name).
+    """
+    kept = written(
+        dedup_keep_last(keyed_cards).select(
+            "run_id",
+            "slug",
+            F.col("page_no").alias("kept_page_no"),
+            F.col("card_pos").alias("kept_card_pos"),
+            *[F.col(c).alias(f"kept_{c}") for c in CARD_FIELDS],
+        )
     )
     joined = keyed_cards.join(kept, ["run_id", "slug"])
     losers = joined.where(

@@ -14,7 +14,7 @@ from pagetables.operators import entities as E
 from pagetables.operators.common import keep_latest
 from pagetables.operators.runs import SUCCESS, latest_successful_run, run_order
 from pagetables.plans.roster_jobs import roster
-from pagetables.sources.storage import VersionedTable, output_path
+from pagetables.sources.storage import BucketedTable, output_path
 from pagetables.sources.tables import CrawlTables
 
 # Card fields with the names roster reports use for them.
@@ -34,14 +34,9 @@ def roster_with_starts(t: CrawlTables, only_success: bool = False) -> DataFrame:
     return roster(t).select(*E.ROSTER_COLUMNS).join(F.broadcast(runs.select("run_id", "started_at")), "run_id")
 
 
-def merge_rosters(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge run rosters into the current athlete table keyed by slug.
-
-    ``incoming`` holds ROSTER_COLUMNS + started_at.  A slug takes the row of
-    its newest run whole; first and last runs are tracked with their start
-    times, so re-applying an already merged run changes nothing.
-    """
-    rows = incoming.select(
+def runs_of_athletes(incoming: DataFrame) -> DataFrame:
+    """Run rosters (ROSTER_COLUMNS + started_at) as rows of the current athlete table."""
+    return incoming.select(
         "slug",
         *E.CARD_FIELDS,
         F.col("run_id").alias("first_run_id"),
@@ -49,24 +44,26 @@ def merge_rosters(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         F.col("run_id").alias("last_run_id"),
         F.col("started_at").alias("last_started_at"),
     )
-    if stored is not None:
-        rows = stored.unionByName(rows)
-    latest = keep_latest(
-        rows.drop("first_run_id", "first_started_at"), ["slug"], ["last_started_at", "last_run_id"]
-    )
-    first = rows.groupBy("slug").agg(
-        F.min_by("first_run_id", F.struct("first_started_at", "first_run_id")).alias("first_run_id"),
-        F.min("first_started_at").alias("first_started_at"),
+
+
+def merge_rosters(rows: DataFrame) -> DataFrame:
+    """One row per slug: that of its newest run, whole, with its first and last run.
+
+    Runs are kept with their start times, so re-applying an already merged run changes nothing.
+    """
+    last = [c for c in rows.columns if c not in ("slug", "first_run_id", "first_started_at")]
+    merged = rows.groupBy("slug").agg(
+        F.max_by(F.struct(*last), F.struct("last_started_at", "last_run_id")).alias("_last"),
+        F.min(F.struct("first_started_at", "first_run_id")).alias("_first"),
     )
-    return latest.join(first, "slug")
+    return merged.select("slug", "_last.*", "_first.*")
 
 
 def roster_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every run's roster merged into one current athlete table by slug, nothing deleted."""
-    t = CrawlTables(spark, tables_dir)
-    table = VersionedTable(spark, out or output_path(spark, tables_dir, "athletes_current"))
-    stored = table.commit(merge_rosters(table.read(), roster_with_starts(t)))
-    return stored.select("slug", *E.CARD_FIELDS, "first_run_id", "last_run_id")
+    table = BucketedTable(spark, out or output_path(spark, tables_dir, "athletes_current"), "slug")
+    incoming = merge_rosters(runs_of_athletes(roster_with_starts(CrawlTables(spark, tables_dir))))
+    return table.merge(incoming, merge_rosters).select("slug", *E.CARD_FIELDS, "first_run_id", "last_run_id")
 
 
 def roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
