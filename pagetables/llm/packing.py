@@ -70,16 +70,23 @@ def _parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _has_long_word(text: str) -> bool:
+    """A run of LONG_WORD characters with or without spaces covers half as many, counted from a multiple of that."""
+    half = LONG_WORD // 2
+    return " " * LONG_WORD in text or any(text.find(" ", i, i + half) < 0 for i in range(0, len(text) - half + 1, half))
+
+
 def encode(text: str, tokenizer_json: str) -> np.ndarray:
     """Token ids of a text, as the tokenizers library gives them without added special tokens."""
     plain, fast = _encoders(tokenizer_json)
     ids = []
     for part in _parts(text):
-        if fast and " " * LONG_WORD not in part and max(map(len, part.split(" "))) < LONG_WORD:
-            ids.append(fast.encode_to_numpy(part, allowed_special="all").astype(np.uint32))
+        if fast and not _has_long_word(part):
+            special = "all" if any(mark in part for mark in fast.special_tokens_set) else set()
+            ids.append(fast.encode_to_numpy(part, allowed_special=special, disallowed_special=()))
         else:
             ids.append(np.array(plain.encode(part, add_special_tokens=False).ids, np.uint32))
-    return np.concatenate(ids)
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
