@@ -10,6 +10,7 @@ from pagetables.operators import entities as E
 from pagetables.operators import monitoring as M
 from pagetables.operators.attributes import fetch_meta
 from pagetables.operators.common import distinct_fetches
+from pagetables.operators.load import errors_by_load as errors_by_load_of
 from pagetables.operators.runs import SUCCESS
 from pagetables.plans.parse_jobs import parsed, run_pages
 from pagetables.plans.roster_jobs import listing_frontier, roster
@@ -57,6 +58,12 @@ def heavy_hitter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.heavy_hitter_urls(CrawlTables(spark, tables_dir).detail_pages)
 
 
+def errors_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often requests fail at each number of requests in flight, to set the crawler's limits by."""
+    t = CrawlTables(spark, tables_dir)
+    return errors_by_load_of(t.listing_pages, t.detail_pages)
+
+
 def crawl_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per refresh run: requests, successes, errors, cards, roster size, duration."""
     t = CrawlTables(spark, tables_dir)

@@ -1,10 +1,11 @@
-"""Published athletes: identities, one typed profile each, and how they compare within their weight class."""
+"""Published athletes: identities, one typed profile each, their name search, and how they compare within their weight class."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetables.functions.search_terms import search_terms
 from pagetables.functions.text import is_missing, is_number_text
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
@@ -12,6 +13,7 @@ from pagetables.operators.attributes import column_base
 from pagetables.operators.common import keep_latest
 from pagetables.operators.identities import athlete_identities as identities_of
 from pagetables.operators.ranks import percentiles
+from pagetables.operators.similar import similar
 from pagetables.plans.parse_jobs import page_sections
 from pagetables.plans.roster_jobs import keyed_cards, latest_listing, roster
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
@@ -75,3 +77,25 @@ def division_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return percentiles(written(values), ["weight_class", "measure"], "value", "n_class").select(
         "slug", "measure", "weight_class", "value", "n_class", "percentile"
     )
+
+
+def similar_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five athletes most like each athlete, by their percentiles within the weight class."""
+    ranked = division_percentiles(spark, tables_dir)
+    of = lambda name: F.max(F.when(F.col("measure") == name, F.col("percentile")))
+    return similar(ranked.groupBy("slug", "weight_class").agg(F.array(*map(of, MEASURES)).alias("point")), "weight_class")
+
+
+def athlete_search(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the name search: every term of the latest roster's names and nicknames, and whom it finds.
+
+    ``n_athletes`` is how many athletes a term finds, so that rare ones can rank higher. Each build
+    replaces the published table whole.
+    """
+    listed = roster(latest_listing(CrawlTables(spark, tables_dir)))
+    texts = F.array(*(F.struct((F.lit(text) == "name").alias("named"), F.col(text).alias("text")) for text in ("name", "nick_name")))
+    found = listed.select("slug", F.inline(texts)).select("slug", "named", F.explode(search_terms("text")).alias("term"))
+    rows = written(found.groupBy("term", "slug").agg(F.bool_or("named").alias("in_name"), F.bool_or(~F.col("named")).alias("in_nick_name")))
+    counts = written(rows.groupBy("term").agg(F.count("*").alias("n_athletes")))
+    table = VersionedTable(spark, out or output_path(spark, tables_dir, "athlete_search"))
+    return table.commit(rows.join(counts, "term").select("term", "slug", "in_name", "in_nick_name", "n_athletes"))

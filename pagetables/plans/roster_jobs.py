@@ -14,6 +14,7 @@ from pagetables.functions.text import digits_to_long, first_token
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
 from pagetables.operators.common import exploded_range
+from pagetables.operators.namesakes import propose_overrides as proposals_of
 from pagetables.operators.runs import latest_successful_run
 from pagetables.plans.parse_jobs import run_pages
 from pagetables.site import ATHLETE_DIRECTORY, SiteSpec
@@ -122,6 +123,12 @@ def override_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.override_hits(cards(t), t.key_overrides)
 
 
+def propose_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Override rules that would save namesakes from being lost in deduplication."""
+    t = CrawlTables(spark, tables_dir)
+    return proposals_of(keyed_cards(t), t.crawl_runs)
+
+
 def quarantine_cards(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Cards with missing names, images or weight classes or unreadable records.
 
