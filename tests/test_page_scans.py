@@ -1,8 +1,10 @@
-"""What page scans hold in memory."""
+"""What page scans hold in memory, and how often they read a page."""
 
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pagetables.functions import pagescan
+from pagetables.functions import html, pagescan
 
 
 def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
@@ -13,3 +15,27 @@ def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
     rows = [row for part in found for row in part.to_pylist()]
     assert [row["fetch_id"] for row in rows] == list(range(1000))
     assert all(row["sections"] == [{"section": 0, "container_pos": 0, "labels": ["a"], "values": ["1"]}] for row in rows)
+
+
+def tree(element):
+    return element.tag, element.attrs, element.classes, [child if isinstance(child, str) else tree(child) for child in element.children]
+
+
+def test_well_formed_pages_are_split_at_their_tags():
+    page = """<!DOCTYPE html><html><head><title>a &amp; b</title><script>var x = "</p>";</script></head>
+        <body><!-- <p>no</p> --><p class="a  b" TITLE='x &lt; y'>x&nbsp;y<br>z<img src="i.png"/></p> </i><ul><li>1<li>2</ul></body></html>"""
+    plain = html._parse_plainly(page, {})
+    assert tree(plain) == tree(html._parse_leniently(page))
+
+
+MARKUP = ["<p>", "</p>", "<P class='a b'>", "<div class=\"x\">", "</div>", "<br>", "<br/>", "<b/>", "<i a=1>", "<i a b='>'>", "</i >", "</>", "<>", "<", ">", "<!--", "-->", "--", "->", "<!x>", "<!doctype a>",
+          "<?x>", "<![CDATA[x]]>", "<script>", "</script>", "</SCRIPT>", "</ script>", "<style>", "</style>", "<title>", "</title>", "<iframe>", "</iframe>", "<pre>", "</pre>", "<rt>", "&amp;", "&lt", "&#1;", "&", ";", " ", "\n", "x", "'", '"', "/"]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=14))
+def test_both_ways_to_parse_give_the_same_tree(parts):
+    """Made-up tag soup."""
+    page = "".join(parts)
+    plain = html._parse_plainly(page, {})
+    assert plain is None or tree(plain) == tree(html._parse_leniently(page))
