@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagetables.functions import html, pagescan
+from pagetables.operators import extract as X
 
 
 def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
@@ -39,3 +40,18 @@ def test_both_ways_to_parse_give_the_same_tree(parts):
     page = "".join(parts)
     plain = html._parse_plainly(page, {})
     assert plain is None or tree(plain) == tree(html._parse_leniently(page))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_void_sections_are_found_once_per_page(spark):
+    entry = "struct<section:int,container_pos:int,labels:array<string>,values:array<string>>"
+    # Made-up sections: the first is void by its second container.
+    pages = spark.createDataFrame([(1, [(0, 0, ["a"], ["1"]), (0, 1, [], ["2"]), (4, 0, ["b", " c "], ["3"])])], f"fetch_id long, sections array<{entry}>")
+    dropped = X.dropped_pairs(pages)
+    assert {tuple(row) for row in dropped.collect()} == {
+        (1, 0, 0, 0, "voided_section", "a", "1"), (1, 0, 1, 0, "no_label", None, "2"), (1, 4, 0, 1, "no_value", "c", None)
+    }
+    assert "exists(" not in plan_of(dropped)
