@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 
 from pagetables.functions import html, pagescan
 from pagetables.operators import extract as X
+from pagetables.plans import attribute_jobs
+from tests.pages import detail_html, detail_row, write_tables
 
 
 def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
@@ -46,6 +48,12 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_yields_are_counted_without_merging_labels_in_a_filter(spark, tmp_path):
+    page = detail_html(bio=[(["Age", "Age"], ["30", "31"])])
+    tables = write_tables(spark, tmp_path, detail=[detail_row(1, 1, "ann", page), detail_row(2, 1, "bob", detail_html())])
+    assert "slice(" not in plan_of(attribute_jobs.extraction_yield(spark, str(tables or tmp_path)))
+
+
 def test_void_sections_are_found_once_per_page(spark):
     entry = "struct<section:int,container_pos:int,labels:array<string>,values:array<string>>"
     # Made-up sections: the first is void by its second container.
