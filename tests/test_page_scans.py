@@ -1,8 +1,9 @@
-"""What page scans hold in memory, and how often they read a page."""
+"""What page scans hold in memory, how they share pages out, and how often they read a page."""
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagetables.functions import html, pagescan
 from pagetables.operators import extract as X
@@ -63,3 +64,21 @@ def test_void_sections_are_found_once_per_page(spark):
         (1, 0, 0, 0, "voided_section", "a", "1"), (1, 0, 1, 0, "no_label", None, "2"), (1, 4, 0, 1, "no_value", "c", None)
     }
     assert "exists(" not in plan_of(dropped)
+
+
+def test_pages_of_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000 * cores).selectExpr("id as fetch_id", "sha2(string(id), 512) as html").coalesce(1).write.parquet(f"{tmp_path}/pages")
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    kept = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        pages = spark.read.parquet(f"{tmp_path}/pages")
+        assert pages.rdd.getNumPartitions() > cores
+        rows = X.spread_pages(pages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len(rows) >= cores and sum(r["count"] for r in rows) == 1000 * cores
+    assert max(r["count"] for r in rows) <= 2000
