@@ -1,11 +1,13 @@
 """Nearest neighbours against comparisons of all pairs."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 from pagetables.operators.ranks import even_blocks
-from pagetables.operators.similar import similar
+from pagetables.operators.similar import nearest_in_block, similar
 from pagetables.plans import profile_jobs
 
 
@@ -66,3 +68,15 @@ def test_blocks_are_even_and_in_order(spark):
         blocks[r.g, r.block].append(r.v)
     assert len(got) == 1002 and len(blocks) == 12 and all(90 <= len(b) <= 100 for (g, _), b in blocks.items() if g == "a")
     assert all(max(blocks["a", i]) < min(blocks["a", i + 1]) for i in range(10))
+
+
+def test_a_block_is_compared_a_few_rows_at_a_time():
+    """Made-up points, some measures missing; all pairs at once would take 32 MB for each array of distances."""
+    values = np.random.default_rng(2).random((2000, 3))
+    values[::7, 1] = np.nan
+    block = pd.DataFrame({"slug": [f"s{i}" for i in range(2000)], "point": list(values)})
+    tracemalloc.start()
+    found = nearest_in_block(block, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6 and len(found) == 10_000 and (found["slug"] != found["similar_slug"]).all()
