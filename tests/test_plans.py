@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetables.operators.common import top_ranked
 from pagetables.operators import extract as X
+from pagetables.operators.curate import typed_values
 from pagetables.plans import attribute_jobs as A
 from pagetables.plans import crawl_jobs as C
 from pagetables.plans import roster_jobs as R
@@ -81,3 +83,17 @@ def test_page_and_run_filters_reach_the_stored_parse(spark, data_root):
     t = CrawlTables(spark, str(data_root / "sf0.001"))
     assert "EqualTo(page_no,0)" in physical(R.page_counts(t))
     assert "EqualTo(run_id," in physical(R.cards(R.latest_listing(t)))
+
+
+def test_typing_a_runs_values_leaves_its_rows_where_they_are(spark):
+    """A run is one key, so rows that were sent to their run's columns would all meet in one task."""
+    rows = spark.range(0, 800, 1, 8).selectExpr("1L AS run_id", "string(id) AS slug", "'1-0-0' AS record", "map('age', string(id)) AS values")
+    types = spark.createDataFrame([(1, "age", "long")], "run_id long, column string, type string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        typed = typed_values(rows, types).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({r.task for r in typed}) == 8
+    assert sorted(r.long_value for r in typed if r.column == "age") == list(range(800))
