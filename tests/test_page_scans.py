@@ -82,3 +82,10 @@ def test_pages_of_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
             spark.conf.set(name, value)
     assert len(rows) >= cores and sum(r["count"] for r in rows) == 1000 * cores
     assert max(r["count"] for r in rows) <= 2000
+
+
+def test_tags_without_references_are_read_without_the_lenient_parser(monkeypatch):
+    tags = ["a", "IMG src='x y.png' ALT=\"it's\" class=\" b  c\"/", "p class hidden", "br\n/", "a id=\"1\" ID='2'"]
+    trees = [html._parse_leniently(f"<{tag}>").children[0] for tag in tags]
+    monkeypatch.setattr(html, "_parse_leniently", None)
+    assert [html._read_tag(tag)[:3] for tag in tags] == [(el.tag, el.attrs, el.classes) for el in trees]
