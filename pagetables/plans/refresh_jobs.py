@@ -29,7 +29,7 @@ from pagetables.sources.tables import SCHEMAS, CrawlTables, read_table
 
 #: Requests in flight at most, by kind of page.
 MAX_IN_FLIGHT = {"listing": 10, "detail": 100}
-#: Urls that are fetched and committed together.
+#: Urls that are fetched and committed together, unless a job sets another number.
 PIECE_URLS = 10_000
 
 #: Takes open items (run_id, url) and their kind, and gives rows of that kind's page table.
@@ -53,12 +53,13 @@ def _marker(spark: SparkSession, path: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _fetch_open(t: CrawlTables, fetch: Fetch, kind: str) -> int:
+def _fetch_open(t: CrawlTables, fetch: Fetch, kind: str, piece_urls: int | None) -> int:
     """Fetch the open items of one kind and add them to their runs' pages; returns how many were answered well."""
     name = f"{kind}_pages"
     items = written(open_work_of(t).where(F.col("kind") == kind).select("run_id", "url"))
     store, before = t.added(name), set(t.added(name).parts())
-    pieces = -(-items.count() // PIECE_URLS)
+    n = items.count()
+    pieces = -(-n // (piece_urls or max(n, 1)))
     for piece in range(pieces):
         pages = fetch(items.where(F.pmod(F.xxhash64("run_id", "url"), F.lit(pieces)) == piece), kind)
         store.add(pages.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name])))
@@ -66,10 +67,16 @@ def _fetch_open(t: CrawlTables, fetch: Fetch, kind: str) -> int:
     return t.spark.read.schema(SCHEMAS[name]).parquet(*new).where("status = 200").count() if new else 0
 
 
-def fetch_open_work(spark: SparkSession, tables_dir: str, fetch: Fetch, additions: str = "fetched") -> CrawlTables:
-    """Fetch open items until none is answered, mark runs without any a success; returns the grown crawl."""
+def fetch_open_work(
+    spark: SparkSession, tables_dir: str, fetch: Fetch, additions: str = "fetched", piece_urls: int | None = PIECE_URLS
+) -> CrawlTables:
+    """Fetch open items until none is answered, mark runs without any a success; returns the grown crawl.
+
+    ``piece_urls`` items are fetched and committed together, so that a stop loses few requests. With
+    None all are: right for a ``fetch`` that looks pages up in a table, as it reads it for each piece.
+    """
     while True:
-        answered = [_fetch_open(CrawlTables(spark, tables_dir, additions), fetch, kind) for kind in MAX_IN_FLIGHT]
+        answered = [_fetch_open(CrawlTables(spark, tables_dir, additions), fetch, kind, piece_urls) for kind in MAX_IN_FLIGHT]
         if not any(answered):
             break
     t = CrawlTables(spark, tables_dir, additions)
@@ -82,14 +89,16 @@ def fetch_open_work(spark: SparkSession, tables_dir: str, fetch: Fetch, addition
     return CrawlTables(spark, tables_dir, additions)
 
 
-def resume_runs(spark: SparkSession, tables_dir: str, fetch: Fetch | None = None, additions: str = "fetched") -> DataFrame:
+def resume_runs(
+    spark: SparkSession, tables_dir: str, fetch: Fetch | None = None, additions: str = "fetched", piece_urls: int | None = PIECE_URLS
+) -> DataFrame:
     """Finish every stopped run and rebuild all tables; returns the athletes of these runs.
 
     One row per run and roster athlete with the record's parts, its run detail page (null while
     that is open), whether this job added the page, and how many labels the page has. A restart
     with the same ``additions`` fetches only what is still open.
     """
-    t = fetch_open_work(spark, tables_dir, fetch or over_http(), additions)
+    t = fetch_open_work(spark, tables_dir, fetch or over_http(), additions, piece_urls)
     for build in (build_roster_of, build_attributes_of, build_curated_of):
         build(t)
     stopped = read_table(spark, tables_dir, "crawl_runs").where(F.col("state") != SUCCESS).select("run_id")
@@ -103,7 +112,13 @@ def resume_runs(spark: SparkSession, tables_dir: str, fetch: Fetch | None = None
 
 
 def full_refresh(
-    spark: SparkSession, tables_dir: str, transport=None, refresh_id: str | None = None, fetch: Fetch | None = None, additions: str = "fetched"
+    spark: SparkSession,
+    tables_dir: str,
+    transport=None,
+    refresh_id: str | None = None,
+    fetch: Fetch | None = None,
+    additions: str = "fetched",
+    piece_urls: int | None = PIECE_URLS,
 ) -> DataFrame:
     """Run the refresh stages in order; returns one row per stage with its outcome.
 
@@ -114,7 +129,7 @@ def full_refresh(
     """
     base = output_path(spark, tables_dir, f"refresh/{refresh_id or uuid4().hex}")
     if transport is not None or fetch is not None:
-        fetch_open_work(spark, tables_dir, fetch or over_http(transport), additions)
+        fetch_open_work(spark, tables_dir, fetch or over_http(transport), additions, piece_urls)
     t = CrawlTables(spark, tables_dir, additions)
     report = [("open_work_items", open_work_of(t).count(), False)]
     for stage, build in {"roster": build_roster_of, "attributes": build_attributes_of, "curated": build_curated_of}.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetables.plans import refresh_jobs
 from pagetables.plans.crawl_jobs import open_work_of
 from pagetables.sources.fetch import fetch_pages
-from pagetables.sources.tables import CrawlTables
+from pagetables.sources.tables import SCHEMAS, CrawlTables
 
 
 class FlakyTransport:
@@ -80,3 +80,18 @@ def test_refresh_skips_finished_stages_on_restart(spark, data_root):
     again = {r.stage: r.skipped for r in refresh_jobs.full_refresh(spark, folder, refresh_id="t1").collect()}
     assert again == {"open_work_items": False, "roster": True, "attributes": True, "curated": True}
     assert refresh_jobs.full_refresh(spark, folder, refresh_id="t2").where(F.col("skipped")).count() == 0
+
+
+def test_a_fetch_that_reads_a_table_is_asked_once_for_all_items(spark, data_root, monkeypatch):
+    """Answers are made up. Asked piece by piece, such a fetch would read its whole table for every piece."""
+    asked = []
+
+    def fetch(items, kind):
+        asked.append((kind, items.count()))
+        return spark.createDataFrame([], SCHEMAS[f"{kind}_pages"])
+
+    monkeypatch.setattr(refresh_jobs, "PIECE_URLS", 2)
+    folder = str(data_root / "sf0.001")
+    open_items = {r["kind"]: r["count"] for r in open_work_of(CrawlTables(spark, folder, "none")).groupBy("kind").count().collect()}
+    refresh_jobs.fetch_open_work(spark, folder, fetch, "asked-once", piece_urls=None)
+    assert dict(asked) == open_items and len(asked) == len(open_items) and max(open_items.values()) > 2
