@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import html, pagescan
 from pagetables.operators import extract as X
-from pagetables.plans import attribute_jobs
+from pagetables.plans import attribute_jobs, parse_jobs
+from pagetables.site import ATHLETE_DIRECTORY
+from pagetables.sources.tables import read_table
 from tests.pages import detail_html, detail_row, write_tables
 
 
@@ -89,3 +91,12 @@ def test_tags_without_references_are_read_without_the_lenient_parser(monkeypatch
     trees = [html._parse_leniently(f"<{tag}>").children[0] for tag in tags]
     monkeypatch.setattr(html, "_parse_leniently", None)
     assert [html._read_tag(tag)[:3] for tag in tags] == [(el.tag, el.attrs, el.classes) for el in trees]
+
+
+def test_only_copied_fetches_are_shuffled_before_the_parse(spark, tmp_path):
+    page = detail_html(bio=[(["Age"], ["30"])])
+    rows = [detail_row(1, 1, "ann", page), detail_row(1, 1, "ann", page), detail_row(2, None, "bob", page), detail_row(2, None, "bob", page), detail_row(3, 1, "cyd", page)]
+    tables = write_tables(spark, tmp_path, detail=rows)
+    parsed = parse_jobs._parse("detail_pages", read_table(spark, str(tables or tmp_path), "detail_pages"), ATHLETE_DIRECTORY)
+    assert sorted(row["fetch_id"] for row in parsed.collect()) == [1, 2, 3]
+    assert plan_of(parsed).startswith("MapInArrow")
