@@ -47,6 +47,22 @@ def test_both_ways_to_parse_give_the_same_tree(parts):
     assert plain is None or tree(plain) == tree(html._parse_leniently(page))
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=14))
+def test_a_tree_of_wanted_elements_gives_the_same_finds(parts):
+    """Made-up tag soup."""
+    page = "".join(parts)
+    selectors = (("p", None), ("div", "x"), ("title", None), ("br", None))
+    finds = [html.find_each(root, selectors, {}) for root in (html._parse_leniently(page), html.parse_html(page, {}, html.wanted_by(selectors)))]
+    whole, wanted = [[[(el.tag, el.attrs, el.text()) for el in found] for found in each] for each in finds]
+    assert wanted == whole
+
+
+def test_a_tree_holds_only_wanted_elements():
+    root = html.parse_html("<ul> <li>a<b>b</b>c</li> <li>d</li></ul>", {}, html.wanted_by([("li", None)]))
+    assert tree(root)[3] == [("li", {}, None, ["a", "b", "c"]), ("li", {}, None, ["d"])]
+
+
 def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
