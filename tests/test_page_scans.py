@@ -116,3 +116,11 @@ def test_only_copied_fetches_are_shuffled_before_the_parse(spark, tmp_path):
     parsed = parse_jobs._parse("detail_pages", read_table(spark, str(tables or tmp_path), "detail_pages"), ATHLETE_DIRECTORY)
     assert sorted(row["fetch_id"] for row in parsed.collect()) == [1, 2, 3]
     assert plan_of(parsed).startswith("MapInArrow")
+
+
+def test_labels_are_merged_without_comparing_all_pairs(spark):
+    entry = "struct<section:int,container_pos:int,labels:array<string>,values:array<string>>"
+    pages = spark.createDataFrame([(1, [(0, 0, ["a", "b", "a"], ["1", "2", "3"]), (4, 0, ["b", "c"], ["4", "5"])]), (2, [])], f"fetch_id long, sections array<{entry}>")
+    merged = X.page_attributes(pages)
+    assert {row["fetch_id"]: [tuple(a) for a in row["attributes"]] for row in merged.collect()} == {1: [("a", "3"), ("b", "4"), ("c", "5")], 2: []}
+    assert "exists(" not in plan_of(merged)
