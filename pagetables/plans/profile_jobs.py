@@ -9,7 +9,7 @@ from pagetables.functions.search_terms import search_terms
 from pagetables.functions.text import is_missing, is_number_text
 from pagetables.operators import entities as E
 from pagetables.operators import extract as X
-from pagetables.operators.attributes import column_base
+from pagetables.operators.attributes import normalized_base, renamed_base
 from pagetables.operators.common import keep_latest
 from pagetables.operators.identities import athlete_identities as identities_of
 from pagetables.operators.ranks import percentiles
@@ -35,8 +35,8 @@ def athlete_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _attribute(name: str) -> Column:
-    """The value of the last pair under a column's name, even if it is missing."""
-    return F.try_element_at(F.filter("pairs", lambda pair: pair["column"] == name), F.lit(-1))["value"]
+    """The value of the last pair under a column's name, even if it is missing; ``pairs`` starts with the last."""
+    return F.get("pairs.value", F.array_position("pairs.column", name).cast("int") - 1)
 
 
 def profiles(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
@@ -49,7 +49,8 @@ def profiles(t: CrawlTables, spec: SiteSpec = ATHLETE_DIRECTORY) -> DataFrame:
     urls = listed.withColumn("url", F.concat(F.lit(spec.detail_url_prefix()), "slug"))
     valid = page_sections(t, spec).where(~F.col("truncated") & (F.size("sections") > 0)).select("url", "fetched_at", "fetch_id", "sections")
     pages = keep_latest(valid, ["url"], ["fetched_at", "fetch_id"])
-    named = F.transform("pairs", lambda p: F.struct(F.translate(column_base(p["label"], spec), "-", "_").alias("column"), p["value"].alias("value")))
+    based = F.transform(F.reverse("pairs"), lambda p: F.struct(normalized_base(p["label"]).alias("base"), p["value"].alias("value")))
+    named = F.transform(based, lambda p: F.struct(F.translate(renamed_base(p["base"], spec), "-", "_").alias("column"), p["value"].alias("value")))
     pages = written(X.page_pairs(pages, spec, mended=True).select("url", "fetched_at", named.alias("pairs")))
     return urls.join(pages, "url", "left").select(
         "slug",
